@@ -11,8 +11,6 @@ summary row per bucket crosses bucket boundaries.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -209,12 +207,3 @@ def postings_balance_check(postings: DataFrame) -> DataFrame:
         .withColumn("balanced", F.coalesce(
             (F.col("total") == 0) & (F.col("null_legs") == 0), F.lit(False))))
 
-
-def stage_counts(stages: Sequence[tuple[str, DataFrame]]) -> DataFrame:
-    """One row per named stage with its row count, computed in one job."""
-    parts = [df.agg(F.count("*").alias("rows"))
-             .select(F.lit(name).alias("stage"), "rows") for name, df in stages]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out

@@ -65,3 +65,8 @@ ADJUSTMENTS = _schema(
 # The ledger movement fact.
 MOVEMENTS = _schema(
     ("account_id", LongType()), ("period_start", DateType()), ("net", MONEY))
+
+# The stored movements table: the fact plus its yyyymm partition key.
+MOVEMENTS_BY_MONTH = _schema(
+    ("account_id", LongType()), ("period_start", DateType()), ("net", MONEY),
+    ("year_month", IntegerType()))
