@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Relative standard deviation asked of the approximate distinct counter.
-# At 1% the estimate is within 5% of the truth with near certainty.
-APPROX_RSD = 0.01
+# At 2% the estimate is within 5% of the truth for about 99% of columns.
+APPROX_RSD = 0.02
 
 # Columns whose estimate falls below this bound get an exact distinct
 # count in a second pass; true counts below 1,000 thus come out exact.

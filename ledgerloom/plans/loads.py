@@ -13,6 +13,7 @@ import logging
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from ledgerloom.operators import ledger as L
 from ledgerloom.operators import schedule as S
@@ -168,7 +169,7 @@ def ingest_ledger_extract(spark: SparkSession, data_dir: str,
         publish_all(items, allow_empty=True)
     finally:
         checked.unpersist()
-    schema = TABLES["gl_lines"].add("valid", "boolean")
+    schema = StructType([*TABLES["gl_lines"].fields, StructField("valid", BooleanType())])
     return read_current(spark, f"{out_root}/lines", schema)
 
 

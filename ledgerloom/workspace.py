@@ -13,9 +13,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest row count a join side may have to be shipped to every executor.
-# Dimension and lookup tables are bounded by the chart and the hierarchy,
-# far below this; anything bigger is joined by shuffle instead.
+# Largest estimated size, in bytes, of a join side shipped to every
+# executor on the strength of the optimizer's size estimate alone. Parquet
+# scans of the chart, periods, hierarchies and mapping sheet are far below
+# it; their in-memory form may be several times larger than the estimate.
+BROADCAST_MAX_BYTES = 32 * 1024 * 1024
+
+# Largest row count a join side may have to be broadcast after it has been
+# counted; derived sides (joins of small tables) whose size estimate is
+# inflated are counted instead, up to this bound plus one row.
 BROADCAST_MAX_ROWS = 2_000_000
 
 
@@ -42,12 +48,26 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(shared_root(spark))
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast if it holds at most ``max_rows`` rows.
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate of ``df`` in bytes, without running it."""
+    try:
+        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        return None
+
+
+def bounded_broadcast(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES,
+                      max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast only when its size is known to be small.
 
-    The count stops at ``max_rows + 1``, so checking a side that turns out
-    to be large costs little; such a side is returned unmarked and the join
-    shuffles.
+    A side whose estimated size is within ``max_bytes`` is marked at once.
+    Otherwise its rows are counted, stopping at ``max_rows + 1``, so
+    checking a side that turns out to be large costs little; such a side
+    is returned unmarked and the join shuffles (adaptive execution may
+    still broadcast it once its real size is known).
     """
+    est = estimated_bytes(df)
+    if est is not None and est <= max_bytes:
+        return F.broadcast(df)
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
