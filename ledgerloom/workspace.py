@@ -14,16 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Largest estimated size, in bytes, of a join side shipped to every
-# executor on the strength of the optimizer's size estimate alone. Parquet
-# scans of the chart, periods, hierarchies and mapping sheet are far below
-# it; their in-memory form may be several times larger than the estimate.
+# executor on the strength of the optimizer's size estimate. Parquet scans of
+# the chart, periods, hierarchies and mapping sheet are far below it; their
+# in-memory form may be several times larger than the estimate.
 BROADCAST_MAX_BYTES = 32 * 1024 * 1024
 
-# Largest row count a join side may have to be broadcast after it has been
-# counted; derived sides (joins of small tables) whose size estimate is
-# inflated are counted instead, up to this bound plus one row.
-BROADCAST_MAX_ROWS = 2_000_000
-
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as the session names it."""
@@ -56,18 +51,17 @@ def estimated_bytes(df: DataFrame) -> int | None:
         return None
 
 
-def bounded_broadcast(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES,
-                      max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """``df`` marked for broadcast only when its size is known to be small.
 
-    A side whose estimated size is within ``max_bytes`` is marked at once.
-    Otherwise its rows are counted, stopping at ``max_rows + 1``, so
-    checking a side that turns out to be large costs little; such a side
-    is returned unmarked and the join shuffles (adaptive execution may
-    still broadcast it once its real size is known).
+    A side whose estimated size is within ``max_bytes`` is marked. Any other
+    side (a large table, or a derived side whose estimate is inflated by the
+    inputs it aggregates) is returned unmarked: the join shuffles, and
+    adaptive execution turns it into a broadcast at run time only if the
+    side's measured shuffle output is below
+    ``spark.sql.adaptive.autoBroadcastJoinThreshold``. No job runs here.
     """
     est = estimated_bytes(df)
     if est is not None and est <= max_bytes:
         return F.broadcast(df)
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return df
