@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators import ledger as L
 from ledgerloom.plans.accounts import RESOLVE_FLAT_MAPPING_SQL, resolve_flat_mapping
+from ledgerloom.sources.jdbc import JdbcSource, scan_query
 from ledgerloom.sources.tables import Tables
 
 # Default subsidiary of the statements.
@@ -89,6 +90,48 @@ def restatement_deltas(spark: SparkSession, data_dir: str, earlier: str = EARLIE
                                 t.gl_periods, earlier, later, subsidiary_id)
 
 
+# Names of the ledger tables at the source, by their names in this library.
+SOURCE_TABLES = {
+    "gl_lines": "gl_lines",
+    "gl_transactions": "gl_transactions",
+    "gl_amounts": "gl_amounts",
+    "gl_periods": "gl_periods",
+}
+
+
+def movements_query(subsidiary_id: int = SUBSIDIARY,
+                    tables: dict[str, str] | None = None) -> str:
+    """The ledger movements as one SQL statement for the source database.
+
+    Lines of the subsidiary with exact repeats once, their posted headers,
+    every accounting amount of each line and the posting period's start,
+    summed per account and period start. The statement uses only standard
+    SQL, so the ERP's own engine can run it next to the data.
+    """
+    t = {**SOURCE_TABLES, **(tables or {})}
+    sub = int(subsidiary_id)
+    return f"""
+select l.account_id, p.period_start, cast(sum(a.amount) as decimal(19,2)) as net
+from (select distinct txn_id, line_id, account_id, subsidiary_id, memo
+      from {t['gl_lines']} where subsidiary_id = {sub}) l
+join {t['gl_transactions']} h on h.txn_id = l.txn_id and h.posting = 'T'
+left join {t['gl_amounts']} a on a.txn_id = l.txn_id and a.line_id = l.line_id
+left join {t['gl_periods']} p on p.period_id = h.period_id
+group by l.account_id, p.period_start
+"""
+
+
+def ledger_query_at_source(spark: SparkSession, source: JdbcSource,
+                           subsidiary_id: int = SUBSIDIARY,
+                           tables: dict[str, str] | None = None) -> DataFrame:
+    """Ledger movements computed by the source database; only the result is read.
+
+    The result has one row per account and period start, so it is small
+    whatever the size of the ledger, and one reading task suffices.
+    """
+    return scan_query(spark, source, movements_query(subsidiary_id, tables))
+
+
 # Lines of subsidiary 2 with exact repeats once, each with its posted header.
 _POSTED_SQL = """
 with l as (select distinct * from gl_lines where subsidiary_id = 2)
