@@ -138,6 +138,26 @@ def post_double_entry(movements: DataFrame, rules: DataFrame) -> DataFrame:
                     F.lit(None).cast("string").alias("note")))
 
 
+def series_without_rule(schedule: DataFrame, rules: DataFrame) -> DataFrame:
+    """Schedule series that no rule names exactly, so that they post nothing.
+
+    One row per such series with its number of typed rows, and
+    ``near_rule``: the (smallest) rule text that names the series once white
+    space at either end is removed from both, the usual cause of a miss.
+    Rows are counted with a partial aggregate, so a series holding most of
+    the schedule is summed in every task before the shuffle.
+    """
+    counts = schedule.groupBy("series").agg(F.count(F.lit(1)).alias("rows"))
+    named = rules.select("series").distinct()
+    missing = counts.join(bounded_broadcast(named), "series", "left_anti")
+    near = (rules.select(strip_ws(F.col("series")).alias("_key"),
+                         F.col("series").alias("_rule"))
+            .groupBy("_key").agg(F.min("_rule").alias("near_rule")))
+    return (missing.join(bounded_broadcast(near),
+                         strip_ws(F.col("series")) == F.col("_key"), "left")
+            .select("series", F.col("rows").cast("bigint").alias("rows"), "near_rule"))
+
+
 def movement_roundtrip_check(schedule: DataFrame) -> DataFrame:
     """Rows where the running sum of movements misses the balance.
 

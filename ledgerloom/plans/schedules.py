@@ -65,6 +65,12 @@ def postings_balance_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.postings_balance_check(post_double_entry(spark, data_dir))
 
 
+def series_without_rule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Schedule series that no adjustment rule names, with near misses."""
+    return S.series_without_rule(schedule_rows(spark, data_dir),
+                                 Tables(spark, data_dir).adjustment_rules)
+
+
 def schedule_month_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Months missing inside each series' run of months."""
     return S.schedule_month_gaps(schedule_rows(spark, data_dir))
@@ -217,3 +223,14 @@ select series, year, month, 'repeated' as issue, rows, row_nos from g where rows
 union all
 select series, year, month, 'blank', rows, row_nos from g where blanks > 0
 """
+
+SERIES_WITHOUT_RULE_SQL = rf"""
+with s as (select series, count(*) as rows from ({SCHEDULE_ROWS_SQL}) group by series),
+near as (
+  select regexp_replace(series, '^{WS}+|{WS}+$', '', 'g') as k, min(series) as near_rule
+  from adjustment_rules group by 1
+)
+select s.series, s.rows, near.near_rule
+from s left join near on regexp_replace(s.series, '^{WS}+|{WS}+$', '', 'g') = near.k
+where not exists (select 1 from adjustment_rules r where r.series = s.series)
+"""

@@ -296,3 +296,17 @@ def test_monthly_leaf_balances_close_at_statement_balance(detail):
     cash = [r.year_month for r in monthly.filter("l3 = 'Cash'").orderBy("year_month").collect()]
     assert cash == [202312, 202401, 202402, 202403, 202404, 202405, 202406, 202407,
                     202408, 202409, 202410]
+
+
+def test_series_without_rule_lists_misses_and_near_rules(spark):
+    rows = [("t", 2, 2024, 1, "lease", D(1)), ("t", 3, 2024, 2, "lease", D(2)),
+            ("t", 4, 2024, 1, "bonus", D(5)), ("t", 5, 2024, 2, "bonus", D(6)),
+            ("t", 6, 2024, 3, "bonus", D(7)), ("t", 7, 2024, 1, "\tfleet", D(1)),
+            ("t", 8, 2024, 1, None, D(3)), ("t", 9, 2024, 1, "ruled", D(4))]
+    rules = [("ruled", 2, 1, 2), ("lease ", 2, 1, 2), ("lease ", 2, 1, 2),
+             ("fleet", 2, 1, 2), ("no sheet", 2, 1, 2)]
+    got = S.series_without_rule(spark.createDataFrame(rows, SCHEDULE),
+                                spark.createDataFrame(rules, RULES))
+    assert sorted(got.collect(), key=lambda r: str(r.series)) == sorted([
+        ("lease", 2, "lease "), ("bonus", 3, None), ("\tfleet", 1, "fleet"),
+        (None, 1, None)], key=lambda r: str(r[0]))
