@@ -127,6 +127,38 @@ def ledger_movements(lines: DataFrame, transactions: DataFrame,
             .agg(F.sum("amount").cast(MONEY).alias("net")))
 
 
+def trial_balance(lines: DataFrame, transactions: DataFrame, amounts: DataFrame,
+                  periods: DataFrame, accounts: DataFrame, as_of: int,
+                  subsidiary_id: int | None = None) -> DataFrame:
+    """Debit total, credit total and net per account up to a cut-off month.
+
+    Every accounting amount of a posted line whose posting period starts in
+    or before ``as_of`` (yyyymm) counts: positive amounts as debits, negative
+    ones as credits (shown positive). Lines whose period is unknown fall
+    outside every cut-off. Accounts with posted lines but no amounts show
+    zeros. ``subsidiary_id`` None takes every subsidiary.
+    """
+    ln = distinct_lines(lines, subsidiary_id)
+    amt = F.col("amount")
+    per_line = amounts.groupBy(*LINE_KEY).agg(
+        F.sum(F.when(amt > 0, amt)).alias("debit"),
+        F.sum(F.when(amt < 0, -amt)).alias("credit"))
+    hdr = (posted_headers(transactions, periods)
+           .filter(year_month(F.col("period_start")) <= F.lit(as_of))
+           .select("txn_id"))
+    per_acct = (ln.join(per_line, LINE_KEY, "left").join(hdr, "txn_id", "inner")
+                .groupBy("account_id")
+                .agg(F.sum("debit").alias("debit"), F.sum("credit").alias("credit")))
+    numbers = accounts.select("account_id", "account_number")
+    zero = F.lit(0).cast(MONEY)
+    debit = F.coalesce(F.col("debit"), zero)
+    credit = F.coalesce(F.col("credit"), zero)
+    return (per_acct.join(bounded_broadcast(numbers), "account_id", "left")
+            .select("account_id", "account_number",
+                    debit.cast(MONEY).alias("debit"), credit.cast(MONEY).alias("credit"),
+                    (debit - credit).cast(MONEY).alias("net")))
+
+
 def net_by_account_month(lines: DataFrame, transactions: DataFrame,
                          amounts: DataFrame, periods: DataFrame,
                          accounts: DataFrame, mapped: DataFrame,

@@ -8,6 +8,7 @@ from ledgerloom.operators import ledger as L
 from ledgerloom.plans.accounts import RESOLVE_FLAT_MAPPING_SQL, resolve_flat_mapping
 from ledgerloom.sources.jdbc import JdbcSource, scan_query
 from ledgerloom.sources.tables import Tables
+from ledgerloom.spec import AS_OF
 
 # Default subsidiary of the statements.
 SUBSIDIARY = 2
@@ -90,6 +91,14 @@ def restatement_deltas(spark: SparkSession, data_dir: str, earlier: str = EARLIE
                                 t.gl_periods, earlier, later, subsidiary_id)
 
 
+def trial_balance(spark: SparkSession, data_dir: str, as_of: int = AS_OF,
+                  subsidiary_id: int | None = None) -> DataFrame:
+    """Debit, credit and net per account up to a cut-off, all subsidiaries by default."""
+    t = Tables(spark, data_dir)
+    return L.trial_balance(t.gl_lines, t.gl_transactions, t.gl_amounts, t.gl_periods,
+                           t.gl_accounts, as_of, subsidiary_id)
+
+
 # Names of the ledger tables at the source, by their names in this library.
 SOURCE_TABLES = {
     "gl_lines": "gl_lines",
@@ -248,3 +257,22 @@ from gl_transactions t join gl_periods p on p.period_id = t.period_id
 where t.posting = 'T' and p.period_start is not null
   and t.created_at >= cast(p.period_start + interval 1 month as timestamp)
 """
+
+TRIAL_BALANCE_SQL = f"""
+with l as (select distinct * from gl_lines),
+x as (
+  select l.account_id, am.amount
+  from l
+  join gl_transactions t on t.txn_id = l.txn_id and t.posting = 'T'
+  join gl_periods p on p.period_id = t.period_id
+  left join gl_amounts am on am.txn_id = l.txn_id and am.line_id = l.line_id
+  where year(p.period_start) * 100 + month(p.period_start) <= {AS_OF}
+)
+select x.account_id, a.account_number,
+  cast(coalesce(sum(case when x.amount > 0 then x.amount end), 0) as decimal(19,2)) as debit,
+  cast(coalesce(-sum(case when x.amount < 0 then x.amount end), 0) as decimal(19,2)) as credit,
+  cast(coalesce(sum(case when x.amount > 0 then x.amount end), 0)
+       + coalesce(sum(case when x.amount < 0 then x.amount end), 0) as decimal(19,2)) as net
+from x left join gl_accounts a on a.account_id = x.account_id
+group by x.account_id, a.account_number
+"""

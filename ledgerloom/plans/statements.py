@@ -12,10 +12,7 @@ from ledgerloom.plans.ledger import (
     ledger_movements, net_by_account_month,
 )
 from ledgerloom.sources.tables import Tables
-from ledgerloom.spec import REPORT_4
-
-# Default cut-off month of the statements, as yyyymm.
-AS_OF = 202606
+from ledgerloom.spec import AS_OF, REPORT_4
 
 
 def adjustments_as_movements(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,9 @@ CREDIT_HEADINGS = ("Pasivos", "Capital Contable")
 # Heading that holds the assets side of the balance.
 ASSET_HEADING = "Activos"
 
+# Default cut-off month of the statements and the trial balance, as yyyymm.
+AS_OF = 202606
+
 # Accounts left out of the reporting catalog.
 DEFAULT_EXCLUDED_ACCOUNTS = (623, 630, 643)
 

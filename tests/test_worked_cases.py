@@ -310,3 +310,38 @@ def test_series_without_rule_lists_misses_and_near_rules(spark):
     assert sorted(got.collect(), key=lambda r: str(r.series)) == sorted([
         ("lease", 2, "lease "), ("bonus", 3, None), ("\tfleet", 1, "fleet"),
         (None, 1, None)], key=lambda r: str(r[0]))
+
+
+def test_trial_balance_splits_debits_and_credits(spark):
+    ts = dt.datetime(2024, 1, 5)
+    periods = spark.createDataFrame(
+        [(1, "Jan 2024", day(2024, 1)), (2, "Feb 2024", day(2024, 2)),
+         (3, "Jul 2026", day(2026, 7))], TABLES["gl_periods"])
+    headers = spark.createDataFrame(
+        [(10, 1, "T", "Journal", "J1", day(2024, 1), ts),
+         (11, 2, "T", "Journal", "J2", day(2024, 2), ts),
+         (12, 1, "F", "Journal", "J3", day(2024, 1), ts),   # not posted
+         (13, 3, "T", "Journal", "J4", day(2026, 7), ts),   # after the cut-off
+         (14, 99, "T", "Journal", "J5", day(2024, 1), ts)],  # unknown period
+        TABLES["gl_transactions"])
+    lines = spark.createDataFrame(
+        [(10, 0, 100, 1, "a"), (10, 1, 200, 2, None), (10, 1, 200, 2, None),  # a repeat
+         (11, 0, 100, 2, "b"), (11, 1, 300, 1, "c"), (11, 2, None, 1, None),
+         (12, 0, 100, 1, None), (13, 0, 100, 1, None), (14, 0, 100, 1, None),
+         (15, 0, 100, 1, None)],                                 # no header
+        TABLES["gl_lines"])
+    amounts = spark.createDataFrame(
+        [(10, 0, D("50.00")), (10, 1, D("-50.00")), (11, 0, D("-20.00")),
+         (11, 0, D("5.00")), (11, 2, D("7.00")), (11, 2, None), (12, 0, D(1)),
+         (13, 0, D(1)), (14, 0, D(1)), (15, 0, D(1))], TABLES["gl_amounts"])
+    accounts = spark.createDataFrame(
+        [(100, "1000", "Cash", "F", "Bank"), (200, "2000", "Payables", "F", "AcctPay")],
+        TABLES["gl_accounts"])
+    got = L.trial_balance(lines, headers, amounts, periods, accounts, 202606)
+    assert sorted(got.collect(), key=lambda r: str(r.account_id)) == sorted([
+        (100, "1000", D("55.00"), D("20.00"), D("35.00")),
+        (200, "2000", D("0.00"), D("50.00"), D("-50.00")),
+        (300, None, D("0.00"), D("0.00"), D("0.00")),
+        (None, None, D("7.00"), D("0.00"), D("7.00"))], key=lambda r: str(r[0]))
+    only_2 = L.trial_balance(lines, headers, amounts, periods, accounts, 202606, 2)
+    assert sorted(r.account_id for r in only_2.collect()) == [100, 200]
