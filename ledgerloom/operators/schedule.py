@@ -158,6 +158,34 @@ def series_without_rule(schedule: DataFrame, rules: DataFrame) -> DataFrame:
             .select("series", F.col("rows").cast("bigint").alias("rows"), "near_rule"))
 
 
+def stale_adjustments(postings: DataFrame, stored: DataFrame) -> DataFrame:
+    """Differences between the stored adjustments and a fresh load's postings.
+
+    Rows are compared as a bag on (report_id, period_start, account_id,
+    amount), the note aside; stored amounts held as floating point are
+    rounded half away from zero to cents first. ``side`` is 'stored_only'
+    for rows the table holds beyond what the load would write, and
+    'fresh_only' for rows the load would add; ``copies`` is how many. Both
+    inputs are stacked and grouped once, with map-side partial counts.
+    """
+    keys = ["report_id", "period_start", "account_id", "amount"]
+
+    def shaped(df: DataFrame, sign: int) -> DataFrame:
+        amount = F.col("amount")
+        if dict(df.dtypes)["amount"] in ("double", "float"):
+            amount = F.round(amount, 2)
+        return df.select("report_id", "period_start", "account_id",
+                         amount.cast(MONEY).alias("amount"), F.lit(sign).alias("_n"))
+
+    diff = (shaped(stored, 1).unionByName(shaped(postings, -1))
+            .groupBy(*keys).agg(F.sum("_n").alias("_n"))
+            .filter(F.col("_n") != 0))
+    return diff.select(*keys,
+                       F.when(F.col("_n") > 0, F.lit("stored_only"))
+                       .otherwise(F.lit("fresh_only")).alias("side"),
+                       F.abs(F.col("_n")).cast("bigint").alias("copies"))
+
+
 def movement_roundtrip_check(schedule: DataFrame) -> DataFrame:
     """Rows where the running sum of movements misses the balance.
 

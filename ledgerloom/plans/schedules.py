@@ -71,6 +71,12 @@ def series_without_rule(spark: SparkSession, data_dir: str) -> DataFrame:
                                  Tables(spark, data_dir).adjustment_rules)
 
 
+def stale_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored adjustment rows a fresh load would not write, and rows it would add."""
+    return S.stale_adjustments(post_double_entry(spark, data_dir),
+                               Tables(spark, data_dir).stored_adjustments)
+
+
 def schedule_month_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Months missing inside each series' run of months."""
     return S.schedule_month_gaps(schedule_rows(spark, data_dir))
@@ -234,3 +240,18 @@ select s.series, s.rows, near.near_rule
 from s left join near on regexp_replace(s.series, '^{WS}+|{WS}+$', '', 'g') = near.k
 where not exists (select 1 from adjustment_rules r where r.series = s.series)
 """
+
+STALE_ADJUSTMENTS_SQL = f"""
+select report_id, period_start, account_id, amount,
+       case when sum(n) > 0 then 'stored_only' else 'fresh_only' end as side,
+       cast(abs(sum(n)) as bigint) as copies
+from (
+  select report_id, period_start, account_id,
+         cast(round(amount, 2) as decimal(19,2)) as amount, 1 as n
+  from stored_adjustments
+  union all
+  select report_id, period_start, account_id, amount, -1 from ({POST_DOUBLE_ENTRY_SQL})
+)
+group by report_id, period_start, account_id, amount
+having sum(n) <> 0
+"""

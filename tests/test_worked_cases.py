@@ -345,3 +345,24 @@ def test_trial_balance_splits_debits_and_credits(spark):
         (None, None, D("7.00"), D("0.00"), D("7.00"))], key=lambda r: str(r[0]))
     only_2 = L.trial_balance(lines, headers, amounts, periods, accounts, 202606, 2)
     assert sorted(r.account_id for r in only_2.collect()) == [100, 200]
+
+
+def test_stale_adjustments_is_a_bag_difference(spark):
+    fresh = spark.createDataFrame(
+        [(2, day(2024, 1), 276000, D("-10.00"), None),
+         (2, day(2024, 1), 276001, D("10.00"), None),
+         (2, day(2024, 2), 276000, D("-5.00"), None),
+         (2, day(2024, 2), 276000, D("-5.00"), None)],
+        "report_id bigint, period_start date, account_id bigint, amount decimal(19,2), note string")
+    stored = spark.createDataFrame(
+        [(2, day(2024, 1), 276000, -10.004, None),      # rounds to the fresh row
+         (2, day(2024, 1), 276001, 10.0, "kept by hand"),  # notes are not compared
+         (2, day(2024, 2), 276000, -5.0, None),          # one of two copies
+         (4, day(2023, 12), 276000, 1.0, None),          # another report's row
+         (None, None, None, None, None)],
+        "report_id bigint, period_start date, account_id bigint, amount double, note string")
+    got = S.stale_adjustments(fresh, stored).collect()
+    assert sorted(got, key=str) == sorted([
+        (2, day(2024, 2), 276000, D("-5.00"), "fresh_only", 1),
+        (4, day(2023, 12), 276000, D("1.00"), "stored_only", 1),
+        (None, None, None, None, "stored_only", 1)], key=str)
