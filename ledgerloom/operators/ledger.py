@@ -159,6 +159,20 @@ def trial_balance(lines: DataFrame, transactions: DataFrame, amounts: DataFrame,
                     (debit - credit).cast(MONEY).alias("net")))
 
 
+def movements_by_subsidiary(lines: DataFrame, transactions: DataFrame,
+                            amounts: DataFrame, periods: DataFrame) -> DataFrame:
+    """Net posted amount per subsidiary, account and period start, in one pass.
+
+    The same rules as ``ledger_movements`` for every subsidiary at once, so
+    the statements of several entities share one scan and one shuffle of
+    the lines. NULL subsidiaries, accounts and period starts form groups of
+    their own.
+    """
+    per_line = line_totals(lines, transactions, amounts, periods, subsidiary_id=None)
+    return (per_line.groupBy("subsidiary_id", "account_id", "period_start")
+            .agg(F.sum("amount").cast(MONEY).alias("net")))
+
+
 def net_by_account_month(lines: DataFrame, transactions: DataFrame,
                          amounts: DataFrame, periods: DataFrame,
                          accounts: DataFrame, mapped: DataFrame,

@@ -91,6 +91,13 @@ def restatement_deltas(spark: SparkSession, data_dir: str, earlier: str = EARLIE
                                 t.gl_periods, earlier, later, subsidiary_id)
 
 
+def subsidiary_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger movements of every subsidiary, keyed by subsidiary."""
+    t = Tables(spark, data_dir)
+    return L.movements_by_subsidiary(t.gl_lines, t.gl_transactions, t.gl_amounts,
+                                     t.gl_periods)
+
+
 def trial_balance(spark: SparkSession, data_dir: str, as_of: int = AS_OF,
                   subsidiary_id: int | None = None) -> DataFrame:
     """Debit, credit and net per account up to a cut-off, all subsidiaries by default."""
@@ -276,3 +283,14 @@ select x.account_id, a.account_number,
 from x left join gl_accounts a on a.account_id = x.account_id
 group by x.account_id, a.account_number
 """
+
+SUBSIDIARY_MOVEMENTS_SQL = """
+with l as (select distinct * from gl_lines)
+select l.subsidiary_id, l.account_id, p.period_start,
+       cast(sum(am.amount) as decimal(19,2)) as net
+from l
+join gl_transactions t on t.txn_id = l.txn_id and t.posting = 'T'
+left join gl_amounts am on am.txn_id = l.txn_id and am.line_id = l.line_id
+left join gl_periods p on p.period_id = t.period_id
+group by l.subsidiary_id, l.account_id, p.period_start
+"""

@@ -114,3 +114,22 @@ def test_late_entries_are_late(spark):
     for r in rows:
         nxt = (r.period_start.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
         assert r.created_at >= dt.datetime.combine(nxt, dt.time())
+
+
+def test_subsidiary_movements_restrict_to_ledger_movements(spark):
+    path = extract("odd")
+    every = ledger_jobs.subsidiary_movements(spark, path)
+    for sub in (2, 3):
+        one = (every.filter(F.col("subsidiary_id") == sub)
+               .select("account_id", "period_start", "net"))
+        assert bag(one.collect()) == bag(
+            ledger_jobs.ledger_movements(spark, path, subsidiary_id=sub).collect())
+
+
+def test_trial_balance_nets_equal_summed_movements(spark):
+    path = extract("odd")
+    tb = ledger_jobs.trial_balance(spark, path, as_of=202606, subsidiary_id=2)
+    moves = (ledger_jobs.ledger_movements(spark, path)
+             .filter((F.year("period_start") * 100 + F.month("period_start")) <= 202606)
+             .groupBy("account_id").agg(F.coalesce(F.sum("net"), F.lit(0)).alias("net")))
+    assert bag(tb.select("account_id", "net").collect()) == bag(moves.collect())
