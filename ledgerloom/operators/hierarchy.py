@@ -21,7 +21,7 @@ from pyspark.sql.window import Window
 
 from ledgerloom.functions.labels import account_label
 from ledgerloom.spec import ADJUSTMENT_ACCOUNTS, ReportSpec
-from ledgerloom.workspace import bounded_broadcast
+from ledgerloom.workspace import bounded_broadcast, literal_rows
 
 # Depth of a report when it is not a known balance report.
 DEFAULT_DEPTH = 3
@@ -151,19 +151,23 @@ def compose_mapping(mapping: DataFrame, spec: ReportSpec) -> DataFrame:
         F.lit(spec.result_leaf).cast("bigint").alias("leaf_id"))
     spark = mapping.sparkSession
     (asset_id, _, _), (contra_id, _, _) = ADJUSTMENT_ACCOUNTS
-    extra = spark.createDataFrame(
-        [(asset_id, spec.report_id, spec.asset_leaf),
-         (contra_id, spec.report_id, spec.contra_leaf)],
-        "account_id bigint, report_id bigint, leaf_id bigint")
+    extra = literal_rows(
+        spark, [(asset_id, spec.report_id, spec.asset_leaf),
+                (contra_id, spec.report_id, spec.contra_leaf)],
+        StructType([StructField("account_id", LongType()),
+                    StructField("report_id", LongType()),
+                    StructField("leaf_id", LongType())]))
     return own.unionByName(pnl).unionByName(extra)
 
 
 def dimension_accounts(accounts: DataFrame) -> DataFrame:
     """Every chart account plus the two warehouse-only adjustment accounts."""
     spark = accounts.sparkSession
-    extra = spark.createDataFrame(
-        list(ADJUSTMENT_ACCOUNTS),
-        "account_id bigint, account_number string, account_name string")
+    extra = literal_rows(
+        spark, list(ADJUSTMENT_ACCOUNTS),
+        StructType([StructField("account_id", LongType()),
+                    StructField("account_number", StringType()),
+                    StructField("account_name", StringType())]))
     return accounts.select("account_id", "account_number", "account_name") \
         .unionByName(extra)
 
@@ -175,7 +179,7 @@ def _presentation_frame(spark: SparkSession, spec: ReportSpec) -> DataFrame:
               StructField("account_name", StringType())]
     fields += [StructField(n, StringType()) for n in spec.level_names]
     fields += [StructField(n, IntegerType()) for n in spec.order_names]
-    return spark.createDataFrame(list(spec.presentation_rows), StructType(fields))
+    return literal_rows(spark, list(spec.presentation_rows), StructType(fields))
 
 
 def report_dimension(accounts: DataFrame, levels: DataFrame, mapping: DataFrame,
