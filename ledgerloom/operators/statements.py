@@ -99,6 +99,35 @@ def statement_balance_as_of(detail: DataFrame, as_of: int,
                  F.count("*").alias("rows")))
 
 
+def prior_year_end(as_of: int) -> int:
+    """The yyyymm key of December of the year before ``as_of`` (yyyymm)."""
+    return (as_of // 100 - 1) * 100 + 12
+
+
+def comparative_balance(detail: DataFrame, as_of: int,
+                        levels: Sequence[str] = ("l1", "l2", "l3", "l4")) -> DataFrame:
+    """Signed balance per path at ``as_of`` and at the prior year end, and the change.
+
+    The two columns of a comparative balance sheet come from one pass over
+    the detail: both balances are conditional sums of the same grouped rows,
+    so the partial aggregation on each executor folds every path's rows
+    before the single shuffle on the path. A path with no rows up to a date
+    shows 0 there; rows without a hierarchy form the path of NULLs, so the
+    columns reconcile with the detail's totals.
+    """
+    prior = prior_year_end(as_of)
+    net = F.col("signed_net")
+    now = F.coalesce(F.sum(net), _zero())
+    then = F.coalesce(F.sum(F.when(F.col("year_month") <= F.lit(prior), net)), _zero())
+    return (detail.filter(F.col("year_month") <= F.lit(as_of))
+            .groupBy(*levels)
+            .agg(then.alias("_then"), now.alias("_now"))
+            .select(*levels,
+                    F.col("_then").cast(MONEY).alias("prior_balance"),
+                    F.col("_now").cast(MONEY).alias("balance"),
+                    (F.col("_now") - F.col("_then")).cast(MONEY).alias("change")))
+
+
 def _month_index(ym) -> F.Column:
     return (F.floor(ym / 100) * 12 + ym % 100 - 1).cast("int")
 

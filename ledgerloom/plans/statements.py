@@ -54,6 +54,12 @@ def statement_balance_as_of(spark: SparkSession, data_dir: str,
     return ST.statement_balance_as_of(statement_detail(spark, data_dir), as_of)
 
 
+def comparative_balance(spark: SparkSession, data_dir: str,
+                        as_of: int = AS_OF) -> DataFrame:
+    """Signed balance per hierarchy path at a cut-off and at the prior year end."""
+    return ST.comparative_balance(statement_detail(spark, data_dir), as_of)
+
+
 def monthly_leaf_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closing balance of every hierarchy path at every month end."""
     return ST.monthly_leaf_balances(statement_detail(spark, data_dir))
@@ -113,6 +119,18 @@ from ({STATEMENT_DETAIL_SQL}) where year_month <= {AS_OF}
 group by l1, l2, l3, l4
 """
 
+COMPARATIVE_BALANCE_SQL = f"""
+select l1, l2, l3, l4,
+  cast(coalesce(sum(case when year_month <= {ST.prior_year_end(AS_OF)} then signed_net end), 0)
+       as decimal(19,2)) as prior_balance,
+  cast(coalesce(sum(signed_net), 0) as decimal(19,2)) as balance,
+  cast(coalesce(sum(signed_net), 0)
+       - coalesce(sum(case when year_month <= {ST.prior_year_end(AS_OF)} then signed_net end), 0)
+       as decimal(19,2)) as change
+from ({STATEMENT_DETAIL_SQL}) where year_month <= {AS_OF}
+group by l1, l2, l3, l4
+"""
+
 MONTHLY_LEAF_BALANCES_SQL = f"""
 with d as (select * from ({STATEMENT_DETAIL_SQL})
            where year_month is not null and l1 is not null),

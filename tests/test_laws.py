@@ -17,6 +17,7 @@ from ledgerloom.operators import ledger as L
 from ledgerloom.operators import profile as P
 from ledgerloom.operators import schedule as S
 from ledgerloom.plans import ledger as ledger_jobs
+from ledgerloom.plans import statements as statement_jobs
 from ledgerloom.sources.tables import Tables
 
 SCHEDULE = "source_id string, row_no bigint, year int, month int, series string, cumulative decimal(19,2)"
@@ -133,3 +134,20 @@ def test_trial_balance_nets_equal_summed_movements(spark):
              .filter((F.year("period_start") * 100 + F.month("period_start")) <= 202606)
              .groupBy("account_id").agg(F.coalesce(F.sum("net"), F.lit(0)).alias("net")))
     assert bag(tb.select("account_id", "net").collect()) == bag(moves.collect())
+
+
+def test_comparative_balance_matches_balances_at_both_dates(spark):
+    path = extract("odd")
+    comp = statement_jobs.comparative_balance(spark, path, as_of=202606).collect()
+
+    def as_of(ym):
+        rows = statement_jobs.statement_balance_as_of(spark, path, as_of=ym).collect()
+        return {(r.l1, r.l2, r.l3, r.l4): r.balance or 0 for r in rows}
+
+    now, then = as_of(202606), as_of(202512)
+    assert {(r.l1, r.l2, r.l3, r.l4) for r in comp} == set(now)
+    for r in comp:
+        key = (r.l1, r.l2, r.l3, r.l4)
+        assert r.balance == now[key]
+        assert r.prior_balance == then.get(key, 0)
+        assert r.change == r.balance - r.prior_balance
