@@ -128,6 +128,44 @@ def comparative_balance(detail: DataFrame, as_of: int,
                     (F.col("_now") - F.col("_then")).cast(MONEY).alias("change")))
 
 
+def income_statement(fact: DataFrame, leaves: DataFrame, mapping: DataFrame,
+                     report_id: int, as_of: int, depth: int = 3) -> DataFrame:
+    """Year-to-date net per leaf of the P&L report, against the same months a year before.
+
+    ``leaves`` is the P&L report's flattened hierarchy and ``mapping`` the
+    account mappings of every report; only mappings of ``report_id`` to a
+    complete leaf classify a movement. Amounts stay in ledger sign (income
+    negative). The fact is cut to the two windows (January to ``as_of``
+    and the same months of the prior year) before it meets the broadcast
+    account-to-leaf map, and both columns are conditional sums of one
+    grouping, so the fact is read and shuffled once. Leaves without
+    movements in either window are left out; a window without movements
+    shows 0.
+    """
+    year = as_of // 100
+    start, prior_start, prior_end = year * 100 + 1, (year - 1) * 100 + 1, as_of - 100
+    names = [f"l{i}" for i in range(1, depth + 1)]
+    orders = [f"order_l{i}" for i in range(1, depth + 1)]
+    ym = year_month(F.col("period_start"))
+    rows = (fact.withColumn("_ym", ym)
+            .filter(F.col("_ym").between(start, as_of)
+                    | F.col("_ym").between(prior_start, prior_end)))
+    classify = (mapping.filter((F.col("report_id") == F.lit(report_id))
+                               & F.col("account_id").isNotNull())
+                .join(leaves, ["leaf_id", "report_id"], "inner")
+                .select("account_id", "leaf_id", *names, *orders))
+    net = F.col("net")
+    now = F.coalesce(F.sum(F.when(F.col("_ym") >= F.lit(start), net)), _zero())
+    then = F.coalesce(F.sum(F.when(F.col("_ym") <= F.lit(prior_end), net)), _zero())
+    return (rows.join(bounded_broadcast(classify), "account_id", "inner")
+            .groupBy("leaf_id", *names, *orders)
+            .agg(then.alias("_then"), now.alias("_now"))
+            .select("leaf_id", *names, *orders,
+                    F.col("_then").cast(MONEY).alias("prior_ytd"),
+                    F.col("_now").cast(MONEY).alias("ytd"),
+                    (F.col("_now") - F.col("_then")).cast(MONEY).alias("change")))
+
+
 def _month_index(ym) -> F.Column:
     return (F.floor(ym / 100) * 12 + ym % 100 - 1).cast("int")
 

@@ -74,7 +74,7 @@ def accounts_mapped_twice(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.accounts_mapped_twice(dims)
 
 
-def _flatten_sql(report_id: int, depth: int) -> str:
+def flatten_hierarchy_sql(report_id: int, depth: int) -> str:
     """SQL for the complete leaves of one report at a fixed depth."""
     joins = [f"from n l{depth}"]
     for lvl in range(depth - 1, 0, -1):
@@ -131,7 +131,7 @@ select m.account_id, a.account_number, a.account_number || '-' || a.account_name
        a.account_name, {levels}, {orders}
 from ({_compose_sql(spec)}) m
 join ({DIMENSION_ACCOUNTS_SQL}) a on m.account_id = a.account_id
-join ({_flatten_sql(spec.report_id, spec.depth)}) f
+join ({flatten_hierarchy_sql(spec.report_id, spec.depth)}) f
   on m.leaf_id = f.leaf_id and m.report_id = f.report_id
 """
     if not spec.presentation_rows:
@@ -146,8 +146,8 @@ join ({_flatten_sql(spec.report_id, spec.depth)}) f
     return body + "".join(rows)
 
 
-FLATTEN_HIERARCHY_SQL = _flatten_sql(2, 3)
-FLATTEN_HIERARCHY_4_SQL = _flatten_sql(4, 4)
+FLATTEN_HIERARCHY_SQL = flatten_hierarchy_sql(2, 3)
+FLATTEN_HIERARCHY_4_SQL = flatten_hierarchy_sql(4, 4)
 COMPOSE_MAPPING_SQL = _compose_sql(REPORT_2)
 REPORT_DIMENSION_SQL = _dimension_sql(REPORT_2)
 REPORT_DIMENSION_4_SQL = _dimension_sql(REPORT_4)

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.operators import hierarchy as H
 from ledgerloom.operators import statements as ST
 from ledgerloom.plans.accounts import RESOLVE_FLAT_MAPPING_SQL, resolve_flat_mapping
-from ledgerloom.plans.hierarchies import REPORT_DIMENSION_4_SQL, build_dimension
+from ledgerloom.plans.hierarchies import (
+    REPORT_DIMENSION_4_SQL, build_dimension, flatten_hierarchy_sql,
+)
 from ledgerloom.plans.ledger import (
     LEDGER_MOVEMENTS_SQL, NET_BY_ACCOUNT_MONTH_SQL, SUBSIDIARY,
     ledger_movements, net_by_account_month,
@@ -60,6 +63,19 @@ def comparative_balance(spark: SparkSession, data_dir: str,
     return ST.comparative_balance(statement_detail(spark, data_dir), as_of)
 
 
+# Levels of the P&L report's hierarchy.
+PNL_DEPTH = 3
+
+
+def income_statement(spark: SparkSession, data_dir: str, as_of: int = AS_OF) -> DataFrame:
+    """Year-to-date net per P&L leaf at a cut-off, against the prior year's same months."""
+    t = Tables(spark, data_dir)
+    pnl = REPORT_4.pnl_report_id
+    return ST.income_statement(ledger_with_adjustments(spark, data_dir),
+                               H.flatten_hierarchy(t.report_levels, pnl, PNL_DEPTH),
+                               t.report_mapping, pnl, as_of, PNL_DEPTH)
+
+
 def monthly_leaf_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closing balance of every hierarchy path at every month end."""
     return ST.monthly_leaf_balances(statement_detail(spark, data_dir))
@@ -131,6 +147,33 @@ from ({STATEMENT_DETAIL_SQL}) where year_month <= {AS_OF}
 group by l1, l2, l3, l4
 """
 
+INCOME_STATEMENT_SQL = f"""
+with f as ({LEDGER_WITH_ADJUSTMENTS_SQL}),
+v as ({flatten_hierarchy_sql(REPORT_4.pnl_report_id, PNL_DEPTH)}),
+d as (
+  select m.account_id, v.leaf_id, v.l1, v.l2, v.l3, v.order_l1, v.order_l2, v.order_l3
+  from report_mapping m join v on m.leaf_id = v.leaf_id and m.report_id = v.report_id
+  where m.report_id = {REPORT_4.pnl_report_id} and m.account_id is not null
+),
+r as (
+  select d.*, f.net, year(f.period_start) * 100 + month(f.period_start) as ym
+  from f join d on f.account_id = d.account_id
+),
+w as (
+  select leaf_id, l1, l2, l3, order_l1, order_l2, order_l3,
+    coalesce(sum(case when ym <= {AS_OF - 100} then net end), 0) as prior_ytd,
+    coalesce(sum(case when ym >= {AS_OF // 100 * 100 + 1} then net end), 0) as ytd
+  from r
+  where ym between {AS_OF // 100 * 100 + 1} and {AS_OF}
+     or ym between {(AS_OF // 100 - 1) * 100 + 1} and {AS_OF - 100}
+  group by leaf_id, l1, l2, l3, order_l1, order_l2, order_l3
+)
+select leaf_id, l1, l2, l3, order_l1, order_l2, order_l3,
+  cast(prior_ytd as decimal(19,2)) as prior_ytd, cast(ytd as decimal(19,2)) as ytd,
+  cast(ytd - prior_ytd as decimal(19,2)) as change
+from w
+"""
+
 MONTHLY_LEAF_BALANCES_SQL = f"""
 with d as (select * from ({STATEMENT_DETAIL_SQL})
            where year_month is not null and l1 is not null),
