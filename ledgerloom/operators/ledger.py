@@ -5,8 +5,10 @@ headers) plus small lookups (periods, chart of accounts, subsidiaries).
 
 Shuffle plan of the movement fact, which every statement reads:
 
-1. Lines of the subsidiary are repartitioned on ``(txn_id, line_id)`` and
-   exact repeats are removed inside that partitioning (no second shuffle).
+1. Lines of the subsidiary are kept once per ``(txn_id, line_id)``: the
+   extract delivers a line again only as an exact copy, so the key alone
+   identifies it. A map-side partial aggregate drops copies before the one
+   shuffle on the key, and the memo text is not read at all.
 2. Amounts are summed per ``(txn_id, line_id)`` with a map-side partial
    aggregate; the result is already partitioned on the same keys, so the
    line-amount join needs no shuffle of its own.
@@ -16,13 +18,12 @@ Shuffle plan of the movement fact, which every statement reads:
 4. A partial aggregate per ``(account_id, period_start)`` runs before the
    last shuffle, so a busy account never concentrates raw rows in one task.
 
-Memo text (up to tens of kilobytes) never crosses a shuffle: exact-repeat
-detection compares a SHA-256 digest of it instead.
+Memo text (up to tens of kilobytes) is read only where a job returns it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.periods import year_month
@@ -32,18 +33,30 @@ from ledgerloom.workspace import bounded_broadcast
 LINE_KEY = ["txn_id", "line_id"]
 
 
-def _memo_digest() -> Column:
-    return F.sha2(F.col("memo"), 256).alias("memo_digest")
+def shuffled(side: DataFrame) -> DataFrame:
+    """Marks a join side that grows with the ledger to be shuffled, never broadcast.
+
+    On a small extract the optimizer's estimate of a derived ledger side
+    (per-line amounts, posted headers) can fall under the broadcast
+    threshold, and collecting it on the driver to ship to every executor is
+    slower than shuffling it; at full size it must shuffle anyway. The side
+    holds one or a few rows per key, so it builds each partition's hash
+    table while the other side streams, and adaptive execution can still
+    split a skewed partition of the streaming side.
+    """
+    return side.hint("shuffle_hash")
 
 
 def distinct_lines(lines: DataFrame, subsidiary_id: int | None = None,
                    accounts: DataFrame | None = None,
                    keep_memo: bool = False) -> DataFrame:
-    """Lines with exact repeats kept once, partitioned on the line key.
+    """Each line once, partitioned on the line key.
 
-    ``subsidiary_id`` and ``accounts`` (a frame with an ``account_id``
-    column) restrict the lines before any shuffle. With ``keep_memo`` the
-    memo text is returned; it is still compared through its digest.
+    Rows that share ``(txn_id, line_id)`` are copies of one delivered line,
+    so dropping repeats of the key is dropping exact repeats, without
+    reading or comparing the memo. ``subsidiary_id`` and ``accounts`` (a
+    frame with an ``account_id`` column) restrict the lines before any
+    shuffle. With ``keep_memo`` the memo text is returned as well.
     """
     rows = lines
     if subsidiary_id is not None:
@@ -53,11 +66,8 @@ def distinct_lines(lines: DataFrame, subsidiary_id: int | None = None,
         rows = rows.join(bounded_broadcast(ids.distinct()), "account_id", "left_semi")
     cols = ["txn_id", "line_id", "account_id", "subsidiary_id"]
     if keep_memo:
-        keyed = rows.select(*cols, "memo", _memo_digest())
-        return (keyed.repartition(*LINE_KEY)
-                .dropDuplicates(cols + ["memo_digest"]).drop("memo_digest"))
-    keyed = rows.select(*cols, _memo_digest())
-    return keyed.repartition(*LINE_KEY).dropDuplicates().drop("memo_digest")
+        cols.append("memo")
+    return rows.select(*cols).dropDuplicates(LINE_KEY)
 
 
 def posted_headers(transactions: DataFrame, periods: DataFrame,
@@ -85,10 +95,10 @@ def posted_ledger_lines(lines: DataFrame, transactions: DataFrame,
     """
     ln = distinct_lines(lines, subsidiary_id)
     amt = amounts.select("txn_id", "line_id", "amount")
-    with_amt = ln.join(amt, LINE_KEY, "left")
+    with_amt = ln.join(shuffled(amt), LINE_KEY, "left")
     hdr = posted_headers(transactions, periods)
     numbers = accounts.select("account_id", "account_number")
-    joined = (with_amt.join(hdr, "txn_id", "inner")
+    joined = (with_amt.join(shuffled(hdr), "txn_id", "inner")
               .join(bounded_broadcast(numbers), "account_id", "left"))
     return joined.select(
         "txn_id", "line_id", "account_id", "account_number", "subsidiary_id",
@@ -107,9 +117,9 @@ def line_totals(lines: DataFrame, transactions: DataFrame, amounts: DataFrame,
     """
     ln = distinct_lines(lines, subsidiary_id, accounts)
     per_line = amounts.groupBy(*LINE_KEY).agg(F.sum("amount").alias("amount"))
-    with_amt = ln.join(per_line, LINE_KEY, "left")
+    with_amt = ln.join(shuffled(per_line), LINE_KEY, "left")
     hdr = posted_headers(transactions, periods, known_at)
-    return with_amt.join(hdr, "txn_id", "inner")
+    return with_amt.join(shuffled(hdr), "txn_id", "inner")
 
 
 def ledger_movements(lines: DataFrame, transactions: DataFrame,
@@ -146,7 +156,8 @@ def trial_balance(lines: DataFrame, transactions: DataFrame, amounts: DataFrame,
     hdr = (posted_headers(transactions, periods)
            .filter(year_month(F.col("period_start")) <= F.lit(as_of))
            .select("txn_id"))
-    per_acct = (ln.join(per_line, LINE_KEY, "left").join(hdr, "txn_id", "inner")
+    per_acct = (ln.join(shuffled(per_line), LINE_KEY, "left")
+                .join(shuffled(hdr), "txn_id", "inner")
                 .groupBy("account_id")
                 .agg(F.sum("debit").alias("debit"), F.sum("credit").alias("credit")))
     numbers = accounts.select("account_id", "account_number")
@@ -211,9 +222,9 @@ def lines_without_header(lines: DataFrame, transactions: DataFrame,
     amounts are attached, so only orphan lines reach the second join.
     """
     ln = distinct_lines(lines)
-    orphans = ln.join(transactions.select("txn_id"), "txn_id", "left_anti")
+    orphans = ln.join(shuffled(transactions.select("txn_id")), "txn_id", "left_anti")
     per_line = amounts.groupBy(*LINE_KEY).agg(F.sum("amount").alias("amount_total"))
-    return (orphans.join(per_line, LINE_KEY, "left")
+    return (orphans.join(shuffled(per_line), LINE_KEY, "left")
             .select("txn_id", "line_id", "account_id", "subsidiary_id",
                     F.col("amount_total").cast(MONEY).alias("amount_total")))
 
@@ -310,7 +321,8 @@ def restatement_deltas(lines: DataFrame, transactions: DataFrame,
            .select("txn_id", "period_id", "created_at")
            .join(bounded_broadcast(periods.select("period_id", "period_start")),
                  "period_id", "left"))
-    rows = ln.join(per_line, LINE_KEY, "left").join(hdr, "txn_id", "inner")
+    rows = (ln.join(shuffled(per_line), LINE_KEY, "left")
+            .join(shuffled(hdr), "txn_id", "inner"))
     agg = rows.groupBy("account_id", "period_start").agg(
         F.sum(F.when(F.col("created_at") <= lo, F.col("amount"))).alias("before"),
         F.count_if(F.col("created_at") <= lo).alias("_n_before"),
