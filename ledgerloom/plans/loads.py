@@ -135,7 +135,7 @@ def ingest_ledger_extract(spark: SparkSession, data_dir: str,
     """Loads the raw ledger extract into typed, validated tables.
 
     Every table is read with its declared schema and a mismatch fails the
-    job before anything is written. Lines are kept once per exact repeat
+    job before anything is written. Lines are kept once per line key
     and flagged ``valid`` when they have a header, a known account and a
     known subsidiary; invalid lines also go to ``quarantine`` with the
     reasons. All tables are published together.
