@@ -12,6 +12,7 @@ JOBS = [
     ledger.ledger_reference_issues, ledger.lines_without_header, ledger.restatement_deltas,
     ledger.late_ledger_entries, statements.statement_detail, statements.balance_summary,
     statements.monthly_leaf_balances, statements.prior_year_carry,
+    statements.comparative_balance, statements.income_statement,
     hierarchies.report_dimension, hierarchies.report_dimension_4,
     hierarchies.orphan_hierarchy_nodes, hierarchies.unmapped_accounts,
     accounts.resolve_flat_mapping, checks.stage_row_counts, checks.column_profile,
@@ -45,6 +46,20 @@ def test_memo_text_never_crosses_a_shuffle(spark):
             assert "memo#" not in line
 
 
+def test_movements_do_not_read_memo_text(spark):
+    plan = _plan(ledger.ledger_movements(spark, extract("sf0.01")))
+    assert "memo" not in plan
+
+
+def test_ledger_sides_shuffle_and_only_periods_are_broadcast(spark):
+    plan = _plan(ledger.ledger_movements(spark, extract("sf0.01")))
+    assert plan.count("ShuffledHashJoin") == 2
+    assert plan.count("BroadcastExchange") == 1
+    broadcast = plan[plan.index("BroadcastExchange"):]
+    scan = next(line for line in broadcast.splitlines() if "FileScan" in line)
+    assert "gl_periods" in scan
+
+
 def test_only_needed_columns_are_read(spark):
     plan = _plan(statements.balance_summary(spark, extract("sf0.01")))
     assert "ReadSchema: struct<txn_id:bigint,line_id:bigint,amount:decimal(19,2)>" in plan
