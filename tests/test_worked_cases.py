@@ -366,3 +366,28 @@ def test_stale_adjustments_is_a_bag_difference(spark):
         (2, day(2024, 2), 276000, D("-5.00"), "fresh_only", 1),
         (4, day(2023, 12), 276000, D("1.00"), "stored_only", 1),
         (None, None, None, None, "stored_only", 1)], key=str)
+
+
+def test_income_statement_windows_and_mapping(spark):
+    fact = spark.createDataFrame([
+        (1, dt.date(2026, 2, 1), D("5.00"), "ledger"),
+        (1, dt.date(2025, 3, 1), D("2.00"), "ledger"),
+        (1, dt.date(2025, 9, 1), D("100.00"), "ledger"),   # between the windows
+        (1, dt.date(2026, 7, 1), D("50.00"), "ledger"),    # after the cut-off
+        (2, dt.date(2026, 6, 1), None, "ledger"),          # only a NULL amount
+        (3, dt.date(2026, 1, 1), D("7.00"), "ledger"),     # mapped in another report
+        (4, dt.date(2026, 1, 1), D("9.00"), "ledger"),     # not mapped
+        (None, dt.date(2026, 1, 1), D("11.00"), "ledger"),
+        (5, dt.date(2025, 9, 1), D("13.00"), "adjustment"),
+    ], "account_id bigint, period_start date, net decimal(19,2), source string")
+    leaves = spark.createDataFrame([
+        (3, 10, "Income", "Sales", "Goods", 1, 1, 1),
+        (3, 11, "Income", "Sales", "Services", 1, 1, 2),
+    ], "report_id bigint, leaf_id bigint, l1 string, l2 string, l3 string, "
+       "order_l1 int, order_l2 int, order_l3 int")
+    mapping = spark.createDataFrame([
+        (1, 3, 10), (2, 3, 10), (3, 2, 10), (5, 3, 11), (None, 3, 11),
+    ], "account_id bigint, report_id bigint, leaf_id bigint")
+    rows = ST.income_statement(fact, leaves, mapping, report_id=3, as_of=202606).collect()
+    assert [(r.leaf_id, r.l3, r.prior_ytd, r.ytd, r.change) for r in rows] == [
+        (10, "Goods", D("2.00"), D("5.00"), D("3.00"))]
