@@ -25,7 +25,7 @@ from ledgerloom.schemas import ADJUSTMENTS, TABLES
 from ledgerloom.sinks import loads as W
 from ledgerloom.sinks.published import publish, publish_all, read_current
 from ledgerloom.sources.tables import Tables, read_table
-from ledgerloom.workspace import fresh_dir
+from ledgerloom.workspace import bounded_broadcast, fresh_dir
 
 log = logging.getLogger(__name__)
 
@@ -146,10 +146,11 @@ def ingest_ledger_extract(spark: SparkSession, data_dir: str,
     lines = L.distinct_lines(src["gl_lines"], keep_memo=True)
     headers = src["gl_transactions"].select("txn_id").distinct() \
         .withColumn("_has_header", F.lit(True))
-    accts = F.broadcast(src["gl_accounts"].select(F.col("account_id").alias("_a")).distinct())
-    subs = F.broadcast(src["gl_subsidiaries"].select(F.col("subsidiary_id").alias("_s"))
-                       .distinct())
-    checked = (lines.join(headers, "txn_id", "left")
+    accts = bounded_broadcast(
+        src["gl_accounts"].select(F.col("account_id").alias("_a")).distinct())
+    subs = bounded_broadcast(
+        src["gl_subsidiaries"].select(F.col("subsidiary_id").alias("_s")).distinct())
+    checked = (lines.join(L.shuffled(headers), "txn_id", "left")
                .join(accts, F.col("account_id") == F.col("_a"), "left")
                .join(subs, F.col("subsidiary_id") == F.col("_s"), "left"))
     reasons = F.concat_ws(",", F.filter(F.array(
