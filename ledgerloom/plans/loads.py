@@ -89,7 +89,8 @@ def changed_period_starts(transactions: DataFrame, periods: DataFrame,
     """Period starts of headers entered after ``since`` (NULL for no period)."""
     hdr = transactions.filter(F.col("created_at") > F.lit(since).cast("timestamp_ntz"))
     return (hdr.select("period_id").distinct()
-            .join(F.broadcast(periods.select("period_id", "period_start")), "period_id", "left")
+            .join(bounded_broadcast(periods.select("period_id", "period_start")),
+                  "period_id", "left")
             .select("period_start").distinct())
 
 

@@ -72,6 +72,8 @@ def upsert_movements_for_periods(spark: SparkSession, target: str,
     replaced by those of ``movements_now``; a key that no longer exists in
     a changed month disappears. Months are matched NULL-safely.
     """
+    # At most one row per accounting period (plus NULL), whatever the size
+    # of the ledger, so shipping it to every executor is bounded.
     months = changed_starts.select(F.col("period_start").alias("_p")).distinct()
     stored = read_movements_table(spark, target)
     hit = F.col("period_start").eqNullSafe(F.col("_p"))
