@@ -200,6 +200,19 @@ def _step(model: ClassModel, docs: DataFrame) -> None:
     sent.unpersist()
 
 
+def _frequent(counts: DataFrame, most: int) -> pa.Table:
+    """The tokens above the least count that at most `most` tokens reach."""
+    level = F.floor(F.log2("n") * 8)
+    sizes = sorted(((r.level, r.tokens) for r in counts.groupBy(level.alias("level")).agg(F.count("*").alias("tokens")).collect()), reverse=True)
+    total, least = 0, float("inf")
+    for value, tokens in sizes:
+        total += tokens
+        if total > most:
+            break
+        least = value
+    return counts.filter(level >= least).select("key", "n").toArrow()
+
+
 def scored_texts(docs: DataFrame, held_out: Column, slice_key: Column, doc_id: str = "doc_id", text: str = "text",
                  frequent_tokens: int = FREQUENT) -> DataFrame:
     """Trains on the rows that aren't held out and scores all rows.
@@ -216,13 +229,13 @@ def scored_texts(docs: DataFrame, held_out: Column, slice_key: Column, doc_id: s
     training = docs.filter(~F.col("held_out"))
     counts = stored(_token_counts(training), "token-counts")
     endings = counts.groupBy("code").agg(F.sum("n").alias("n"), F.count("*").alias("types"), F.sum((F.col("n") == 1).cast("long")).alias("once"),
-                                         F.sum((F.col("n") == 2).cast("long")).alias("twice")).toPandas()
+                                         F.sum((F.col("n") == 2).cast("long")).alias("twice")).toArrow().to_pandas()
     model = ClassModel.from_endings(endings)
     for k in range(SLICES):
         _step(model, training.filter(F.col("slice") == k))
 
-    frequent = counts.orderBy(F.desc("n"), "key").limit(frequent_tokens).select("key", "n").toPandas()
-    sent = spark.sparkContext.broadcast((model, frequent.key.to_numpy(), frequent.n.to_numpy()))
+    frequent = _frequent(counts, frequent_tokens)
+    sent = spark.sparkContext.broadcast((model, frequent["key"].to_numpy(), frequent["n"].to_numpy()))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, keys, known = sent.value
