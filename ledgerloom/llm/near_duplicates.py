@@ -36,18 +36,22 @@ from ledgerloom.llm.frames import by_batch, stored
 from ledgerloom.llm.words import in_blocks, mixed, shingles_of, words_of
 
 PERCENT = 75
-CHUNKS, CHUNK_SYMBOLS = 12, 4
+CHUNKS, CHUNK_SYMBOLS = 8, 4
 INDEX_SYMBOLS = CHUNKS * CHUNK_SYMBOLS
-MORE_SYMBOLS = 144
-#: A pair of exactly 75 % similarity differs in 48 of the 192 symbols on
-#: average, with a deviation of 6; more than 75 happen once in 200,000 pairs.
-MOST_DIFFERENT = 75
+#: Symbols of one byte each: those for a first comparison, and the rest.
+FIRST_SYMBOLS, LAST_SYMBOLS = 64, 320
+ALL_SYMBOLS = INDEX_SYMBOLS + FIRST_SYMBOLS + LAST_SYMBOLS
+#: A pair of exactly 75 % similarity differs in 104 of the 416 symbols on
+#: average, with a deviation of 8.8; more than 144 happen once in 200,000 pairs.
+MOST_DIFFERENT = 144
+#: Of the first 96, for pairs worth confirming before all others.
+SURELY_CLOSE = 29
 #: Largest number of documents compared with each other in one piece.
 BLOCK = 2048
 
-_FACTORS = np.random.default_rng(5).integers(1, 1 << 62, INDEX_SYMBOLS + MORE_SYMBOLS, np.uint64) * np.uint64(2) + np.uint64(1)
+_FACTORS = np.random.default_rng(5).integers(1, 1 << 62, ALL_SYMBOLS, np.uint64) * np.uint64(2) + np.uint64(1)
 _KEY_FACTORS = np.random.default_rng(6).integers(1, 1 << 62, (CHUNKS, CHUNK_SYMBOLS), np.uint64) * np.uint64(2) + np.uint64(1)
-_SIGNATURE = np.dtype([("index", np.uint32, INDEX_SYMBOLS), ("more", np.uint8, MORE_SYMBOLS)])
+_SLOTS = np.arange(INDEX_SYMBOLS, dtype=np.uint64)
 
 
 def _sets(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -66,21 +70,33 @@ def _sketch(batch: pa.RecordBatch) -> dict[str, object]:
         for k, factor in enumerate(_FACTORS):
             least[filled, k] = np.minimum.reduceat(shingles * factor, first[filled])
     symbols = mixed(least)
-    signature = np.zeros(len(batch), _SIGNATURE)
-    signature["index"], signature["more"] = symbols[:, :INDEX_SYMBOLS] >> np.uint64(32), symbols[:, INDEX_SYMBOLS:] >> np.uint64(56)
-    parts = symbols[:, :INDEX_SYMBOLS].reshape(-1, CHUNKS, CHUNK_SYMBOLS) * _KEY_FACTORS
-    keys = mixed(parts.sum(2, dtype=np.uint64)[:, :, None] - parts + np.arange(INDEX_SYMBOLS, dtype=np.uint64).reshape(CHUNKS, CHUNK_SYMBOLS))
+    index, more = (symbols[:, :INDEX_SYMBOLS] >> np.uint64(32)).astype(np.uint32), (symbols[:, INDEX_SYMBOLS:] >> np.uint64(56)).astype(np.uint8)
     sums = np.zeros((2, len(batch)), np.uint64)
     if len(filled):
         sums[0, filled] = np.add.reduceat(distinct, cuts[filled])
         sums[1, filled] = np.add.reduceat(mixed(distinct ^ np.uint64(0x5DEECE66D)), cuts[filled])
     return {
         "doc_id": batch.column(0), "n_shingles": np.diff(cuts), "set_a": sums[0].view(np.int64), "set_b": sums[1].view(np.int64),
-        "keys": pa.ListArray.from_arrays(np.arange(len(batch) + 1, dtype=np.int32) * INDEX_SYMBOLS, keys.reshape(-1).view(np.int64)),
-        "signature": pa.array([s.tobytes() for s in signature], pa.binary()),
+        "index": _binary(index), "first": _binary(more[:, :FIRST_SYMBOLS]), "last": _binary(more[:, FIRST_SYMBOLS:]),
     }
 
 
+def _binary(rows: np.ndarray) -> pa.Array:
+    return pa.array([row.tobytes() for row in np.ascontiguousarray(rows)], pa.binary())
+
+
+def _symbols(column: pa.Array | pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind).reshape(len(column), -1)
+
+
+def _keys(batch: pa.RecordBatch) -> dict[str, object]:
+    """One row per document, chunk and symbol left out; the key's last bits tell which."""
+    parts = _symbols(batch.column(1), np.uint32).astype(np.uint64).reshape(-1, CHUNKS, CHUNK_SYMBOLS) * _KEY_FACTORS
+    keys = mixed(parts.sum(2, dtype=np.uint64)[:, :, None] - parts).reshape(-1, INDEX_SYMBOLS)
+    keys = keys // np.uint64(INDEX_SYMBOLS) * np.uint64(INDEX_SYMBOLS) + _SLOTS
+    return {"doc_id": np.repeat(batch.column(0).to_numpy(), INDEX_SYMBOLS), "key": keys.reshape(-1).view(np.int64)}
+
+
 def _full_sets(batch: pa.RecordBatch) -> dict[str, object]:
     _, _, distinct, cuts = _sets(batch)
     return {"doc_id": batch.column(0), "shingles": pa.ListArray.from_arrays(cuts.astype(np.int32), distinct.view(np.int64))}
@@ -98,15 +114,15 @@ class _Files:
         self.sizes = table["n_shingles"].to_numpy()
         self.groups = table["group"].to_numpy()
         self.sides = table["side"].to_numpy()
-        self.signatures = np.frombuffer(b"".join(table["signature"].to_pylist()), _SIGNATURE)
-        self.slot = table["slot"][0].as_py()
+        self.index = _symbols(table["index"], np.uint32)
+        self.more = _symbols(table["more"], np.uint8)
+        self.slot = table["key"][0].as_py() % INDEX_SYMBOLS
 
     def distances(self, i: int, others: slice | np.ndarray) -> np.ndarray:
         """Differing symbols; all of them if the sizes alone rule a link out."""
-        one, many = self.signatures[i], self.signatures[others]
-        apart = np.count_nonzero(many["index"] != one["index"], axis=1) + np.count_nonzero(many["more"] != one["more"], axis=1)
+        apart = np.count_nonzero(self.index[others] != self.index[i], axis=1) + np.count_nonzero(self.more[others] != self.more[i], axis=1)
         low, high = np.minimum(self.sizes[others], self.sizes[i]), np.maximum(self.sizes[others], self.sizes[i])
-        return np.where(100 * low >= PERCENT * high, apart, len(_FACTORS) + 1)
+        return np.where(100 * low >= PERCENT * high, apart, ALL_SYMBOLS + 1)
 
 
 def _closest(files: _Files) -> Iterator[tuple[int, int]]:
@@ -116,7 +132,7 @@ def _closest(files: _Files) -> Iterator[tuple[int, int]]:
     while len(left):
         k = int(np.argmin(nearest))
         node = int(left[k])
-        if nearest[k] <= MOST_DIFFERENT:
+        if nearest[k] <= SURELY_CLOSE:
             yield int(files.ids[node]), int(files.ids[by[k]])
         keep = np.arange(len(left)) != k
         left, nearest, by = left[keep], nearest[keep], by[keep]
@@ -134,7 +150,7 @@ def _across(files: _Files) -> Iterator[tuple[int, int]]:
         others = others[(files.groups[others] != files.groups[i]) & ((files.sides[others] != files.sides[i]) | (not split))]
         others = others[files.distances(i, others) <= MOST_DIFFERENT] if len(others) else others
         if len(others):
-            same = (files.signatures["index"][others] == files.signatures["index"][i]).reshape(-1, CHUNKS, CHUNK_SYMBOLS)
+            same = (files.index[others] == files.index[i]).reshape(-1, CHUNKS, CHUNK_SYMBOLS)
             shared = (same.sum(2)[:, :, None] - same == CHUNK_SYMBOLS - 1).reshape(-1, INDEX_SYMBOLS)
             for j in others[shared.argmax(1) == files.slot].tolist():
                 yield int(files.ids[i]), int(files.ids[j])
@@ -163,7 +179,7 @@ def _pairs_by_key(filed: DataFrame, choose: Callable[[_Files], Iterator[tuple[in
         if held:
             yield found(pa.Table.from_batches(held))
 
-    ordered = filed.select("key", "piece", "slot", "doc_id", "n_shingles", "group", "side", "signature").repartition("key", "piece")
+    ordered = filed.select("key", "piece", "doc_id", "n_shingles", "group", "side", "index", "more").repartition("key", "piece")
     return ordered.sortWithinPartitions("key", "piece").mapInArrow(run, "a long, b long").filter("a > b").distinct()
 
 
@@ -171,9 +187,9 @@ def _confirmed(docs: DataFrame, pairs: DataFrame, name: str) -> DataFrame:
     """The pairs whose full sets are similar enough."""
     pairs = stored(pairs, name)
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stored(by_batch(docs.join(wanted, "doc_id", "left_semi").select("doc_id", "text"), _full_sets, "doc_id long, shingles array<long>", _blocks)
-                  .dropDuplicates(["doc_id"]), "shingle-sets")
-    both = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a")), "a")
+    sets = stored(by_batch(docs.join(wanted, "doc_id", "left_semi").select("doc_id", "text"), _full_sets, "doc_id long, shingles array<long>", _blocks), "shingle-sets")
+    # Both sides grow with the corpus, so they meet by joins that spill at any size.
+    both = (pairs.hint("merge").join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a")), "a")
             .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b")), "b"))
     common = F.size(F.array_intersect("of_a", "of_b"))
     return both.filter(100 * common >= PERCENT * (F.size("of_a") + F.size("of_b") - common)).select("a", "b")
@@ -183,20 +199,19 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     """Per row: doc_id, n_shingles, component_id (the least id of its group) and
     kept, which holds for that one document."""
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    sketches = stored(by_batch(docs, _sketch, "doc_id long, n_shingles long, set_a long, set_b long, keys array<long>, signature binary", _blocks), "sketches")
+    sketches = stored(by_batch(docs, _sketch, "doc_id long, n_shingles long, set_a long, set_b long, index binary, first binary, last binary", _blocks), "sketches")
     same_set = ["set_a", "set_b", "n_shingles"]
     sets = sketches.filter("n_shingles > 0 and doc_id is not null").groupBy(*same_set).agg(F.min("doc_id").alias("first"))
-    firsts = sketches.join(sets.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    firsts = sketches.select("doc_id", "index").join(sets.select(F.col("first").alias("doc_id")).hint("merge"), "doc_id", "left_semi")
 
-    keys = firsts.select("doc_id", F.posexplode("keys").alias("slot", "key"))
+    keys = by_batch(firsts, _keys, "doc_id long, key long")
     counts = keys.groupBy("key").agg(F.count("*").alias("filed")).filter("filed > 1")
     filed = stored(keys.join(counts, "key"), "shared-keys")
-    signed = sketches.select("doc_id", "n_shingles", "signature").dropDuplicates(["doc_id"])
 
     blocks = F.ceil(F.col("filed") / BLOCK).cast("int")
     own_block = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
-    alone = filed.select("key", "slot", "doc_id", own_block.alias("piece"), F.lit(0).alias("side"), F.lit(0).cast("long").alias("group"))
-    links = _confirmed(docs, _pairs_by_key(alone.join(signed, "doc_id"), _closest), "closest-pairs")
+    alone = filed.select("key", "doc_id", own_block.alias("piece"), F.lit(0).alias("side"), F.lit(0).cast("long").alias("group"))
+    links = _confirmed(docs, _pairs_by_key(alone.join(sketches.select("doc_id", "n_shingles", "index", F.col("first").alias("more")), "doc_id"), _closest), "closest-pairs")
     roots = component_roots(links)
 
     grouped = filed.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("group", F.coalesce("root", "doc_id"))
@@ -206,7 +221,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     spread = (grouped.join(unsettled, "key", "left_semi").withColumn("side", own_block)
               .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
               .withColumn("piece", F.least("side", "other") * blocks + F.greatest("side", "other")))
-    more = _confirmed(docs, _pairs_by_key(spread.join(signed, "doc_id"), _across), "pairs-across")
+    more = _confirmed(docs, _pairs_by_key(spread.join(sketches.select("doc_id", "n_shingles", "index", F.concat("first", "last").alias("more")), "doc_id"), _across), "pairs-across")
     roots = component_roots(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
 
     groups = sets.join(roots, F.col("first") == F.col("node"), "left").select(*same_set, F.coalesce("root", "first").alias("least"))
