@@ -1,10 +1,10 @@
 """Main text of web pages by the best-scoring stretch of words and tags.
 
 A page is read as a sequence of words and tags. Words score positive, words in
-links and in menus, adverts, forms, comments and the like negative, and each tag
-costs something. The contiguous stretch with the highest sum is the content;
-one scan from left to right finds it. What such elements hold inside the
-stretch is left out of the text.
+links negative, and each tag costs something. The contiguous stretch with the
+highest sum is the content; one scan from left to right finds it. Menus,
+adverts, forms, comments and the like count for nothing and are left out, as is
+all that lies outside the content a page itself marks.
 
 The scores are log-odds learned from pages whose markup says where the content
 is (an <article> or <main> element): how much more often a kind of word or a tag
@@ -120,7 +120,7 @@ def blocks_of(page: str) -> list[Block]:
         if name == "a":
             links = 0 if closes else 1
         if name not in _INLINE:
-            blocks.append(Block())
+            blocks.append(Block(side=bool(side), content=content > 0))
         elif name == "br":
             add(" ")
         blocks[-1].tags.append(name)
@@ -135,9 +135,8 @@ class Scores:
 
     word: float = 1.0
     linked: float = -1.0
-    side: float = -0.5
     tags: dict[str, float] = field(default_factory=dict)
-    other_tag: float = -0.5
+    other_tag: float = -0.1
 
     @classmethod
     def learned(cls, pages: list[str]) -> Scores:
@@ -147,22 +146,23 @@ class Scores:
             for block in blocks_of(page):
                 into = inside if block.content else outside
                 n = _n_words(block.text())
-                into["side" if block.side else "word"] += n - block.linked
-                into["side" if block.side else "linked"] += block.linked
+                if block.side:
+                    continue
+                into["word"] += n - block.linked
+                into["linked"] += block.linked
                 into.update(f"<{name}" for name in block.tags)
         if not inside["word"]:
             return cls()
-        odds = {kind: math.log((inside[kind] + 1) / (outside[kind] + 1)) for kind in {*inside, *outside, "word", "linked", "side"}}
-        # Side text is left out anyway, so it costs little: an advert in the
-        # middle of an article must not outweigh the paragraph before it.
-        return cls(min(max(odds["word"], 1.0), 3.0), max(min(odds["linked"], -0.5), -3.0), max(min(odds["side"], -0.5), -3.0) / 4,
-                   {kind[1:]: min(max(value, -2.0) / 4, -0.1) for kind, value in odds.items() if kind[0] == "<"})
+        odds = {kind: math.log((inside[kind] + 1) / (outside[kind] + 1)) for kind in {*inside, *outside, "word", "linked"}}
+        # The two tags around a paragraph must cost less than its only word.
+        return cls(min(max(odds["word"], 1.0), 3.0), max(min(odds["linked"], -0.5), -3.0),
+                   {kind[1:]: min(max(value, -2.0) / 8, -0.05) for kind, value in odds.items() if kind[0] == "<"})
 
     def of(self, block: Block, words: int) -> tuple[float, float]:
         """The score of the tags before a block, and of its words."""
         cost = sum(self.tags.get(name, self.other_tag) for name in block.tags)
         linked = min(block.linked, words)
-        return cost, words * self.side if block.side else (words - linked) * self.word + linked * self.linked
+        return cost, (words - linked) * self.word + linked * self.linked
 
 
 def extracted(page: str | None, scores: Scores) -> str:
@@ -174,6 +174,8 @@ def extracted(page: str | None, scores: Scores) -> str:
             b.side |= not b.content
     best, total, start, span = 0.0, 0.0, 0, (0, 0)
     for i, (block, text) in enumerate(zip(blocks, texts, strict=True)):
+        if block.side:  # left out anyway, so an advert must not part an article
+            continue
         cost, gain = scores.of(block, _n_words(text))
         if total + cost <= 0:
             total, start = 0.0, i
