@@ -20,8 +20,8 @@ _EDGE_WS = rf"^{WS_CLASS}+|{WS_CLASS}+$"
 
 # A whole number, optionally written with a zero fraction such as '2024.0'.
 WHOLE_PATTERN = r"^[+-]?[0-9]+(\.0*)?$"
-# A plain decimal number: digits with an optional fraction, no grouping.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# A decimal number: digits with an optional fraction and exponent, no grouping.
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]{1,3})?$"
 
 
 def cell(cells: Column | str, position: int) -> Column:
@@ -41,7 +41,7 @@ def whole_text(c: Column) -> Column:
 
 
 def decimal_text(c: Column) -> Column:
-    """True when trimmed text is a plain decimal number."""
+    """True when trimmed text is a decimal number."""
     return c.rlike(DECIMAL_PATTERN)
 
 

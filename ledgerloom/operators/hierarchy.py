@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -71,7 +73,7 @@ def flatten_hierarchy(levels: DataFrame, report_id: int, depth: int) -> DataFram
     return path.select(*out, *orders)
 
 
-def hierarchy_paths(levels: DataFrame, max_steps: int | None = None) -> DataFrame:
+def hierarchy_paths(levels: DataFrame) -> DataFrame:
     """Every node walked up to its top, whatever the depth.
 
     One row per input row with non-NULL report and node ids: ``steps``
@@ -80,9 +82,7 @@ def hierarchy_paths(levels: DataFrame, max_steps: int | None = None) -> DataFram
     the top down to the node. A walk ends incomplete at a parent id with
     no node, or when it would revisit a node. Each round of the walk is
     one join against the (bounded) node table; the number of rounds is the
-    depth of the deepest chain. ``max_steps`` bounds the rounds (by
-    default the number of distinct nodes, which a cycle-free walk never
-    exceeds).
+    depth of the deepest chain.
     """
     rows = levels.filter(F.col("report_id").isNotNull() & F.col("node_id").isNotNull())
     nodes = (rows.groupBy("report_id", "node_id")
@@ -98,10 +98,8 @@ def hierarchy_paths(levels: DataFrame, max_steps: int | None = None) -> DataFram
         F.array(F.col("node_id")).alias("_seen"),
         F.lit(0).alias("steps"),
         F.when(F.col("parent_id").isNull(), F.lit("complete")).alias("_end"))
-    if max_steps is None:
-        max_steps = nodes.count()
     spark = levels.sparkSession
-    for i in range(max_steps):
+    for i in count():
         active = state.filter(F.col("_end").isNull())
         if active.limit(1).count() == 0:
             break

@@ -39,12 +39,11 @@ def shuffled(side: DataFrame) -> DataFrame:
     On a small extract the optimizer's estimate of a derived ledger side
     (per-line amounts, posted headers) can fall under the broadcast
     threshold, and collecting it on the driver to ship to every executor is
-    slower than shuffling it; at full size it must shuffle anyway. The side
-    holds one or a few rows per key, so it builds each partition's hash
-    table while the other side streams, and adaptive execution can still
-    split a skewed partition of the streaming side.
+    slower than shuffling it; at full size it must shuffle anyway. Both
+    sides are sorted and merged, which spills to disk where a hash table of
+    the side would have to fit into memory.
     """
-    return side.hint("shuffle_hash")
+    return side.hint("merge")
 
 
 def distinct_lines(lines: DataFrame, subsidiary_id: int | None = None,

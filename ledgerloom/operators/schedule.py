@@ -25,6 +25,17 @@ from ledgerloom.workspace import bounded_broadcast
 BUCKET = ["series", "year", "month"]
 ROW_ORDER = ["source_id", "row_no"]
 
+# The years, before and after year 0, that dates can hold in every system
+# that reads the tables.
+LAST_YEAR = 200_000
+
+
+def _matched(rows: DataFrame, side: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Joins a small side on ``keys``; rows without a series are one series."""
+    named = side.select(*[F.col(c).alias(f"_key_{c}" if c in keys else c) for c in side.columns])
+    same = [F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in keys]
+    return rows.join(bounded_broadcast(named), same, how).drop(*[f"_key_{k}" for k in keys])
+
 
 def _blank(c: Column) -> Column:
     return c.isNull() | (c == "")
@@ -35,8 +46,7 @@ def _fault(year_txt: Column, month_txt: Column, cum_txt: Column,
     blank = _blank
     return (F.when(blank(year_txt), F.lit("year missing"))
             .when(~whole_text(year_txt), F.lit("year not a whole number"))
-            .when(year.isNull() | (year < 1) | (year > 9999),
-                  F.lit("year out of range"))
+            .when(year.isNull() | (F.abs(year) > LAST_YEAR), F.lit("year out of range"))
             .when(blank(month_txt), F.lit("month missing"))
             .when(~whole_text(month_txt), F.lit("month not a whole number"))
             .when(month.isNull() | (month < 1) | (month > 12),
@@ -109,7 +119,7 @@ def cumulative_to_movements(schedule: DataFrame) -> DataFrame:
     buckets = buckets.withColumn(
         "_prev_bucket",
         F.lag("_last").over(Window.partitionBy("series").orderBy("year", "month")))
-    rows = rows.join(bounded_broadcast(buckets.drop("_last")), BUCKET, "left")
+    rows = _matched(rows, buckets.drop("_last"), BUCKET, "left")
     prev = F.when(F.col("_prev_in").isNotNull(), F.col("_prev_in.cumulative")) \
         .otherwise(F.col("_prev_bucket"))
     movement = F.coalesce(F.col("cumulative") - prev, F.col("cumulative"))
@@ -204,7 +214,7 @@ def movement_roundtrip_check(schedule: DataFrame) -> DataFrame:
         F.coalesce(F.sum("_tot").over(
             Window.partitionBy("series").orderBy("year", "month")
             .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    rows = rows.join(bounded_broadcast(totals.drop("_tot")), BUCKET, "left")
+    rows = _matched(rows, totals.drop("_tot"), BUCKET, "left")
     running = (F.col("_offset") + F.col("_run_in")).cast(MONEY)
     return (rows.withColumn("running", running)
             .filter(F.col("cumulative").isNull() |
@@ -221,7 +231,7 @@ def schedule_month_gaps(schedule: DataFrame) -> DataFrame:
                                           F.max("period_start").alias("hi"))
     months = spans.select("series", F.explode(F.sequence(
         "lo", "hi", F.expr("interval 1 month"))).alias("period_start"))
-    missing = months.join(present, ["series", "period_start"], "left_anti")
+    missing = _matched(months, present, ["series", "period_start"], "left_anti")
     w_next = Window.partitionBy("series").orderBy("period_start") \
         .rowsBetween(Window.currentRow, Window.unboundedFollowing)
     both = (missing.withColumn("_present", F.lit(False))

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import logging
 
+from itertools import count
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -186,16 +188,21 @@ def monthly_close_run(spark: SparkSession, data_dir: str, root: str, as_of: int
 
     Tables live under ``root``: ``adjustments``, ``dimension_3``,
     ``dimension_4``, ``movements`` and ``reports``. Each finished step
-    leaves a marker under ``root/runs/<run_id>``; a restarted run skips
-    the finished steps and repeats from the first unfinished one. The first
-    failing step stops the run; later steps are reported as skipped.
+    leaves a marker under ``root/runs/<run_id>``; a run started again after
+    a failure skips the finished steps and repeats from the first unfinished
+    one, while a close after a complete one does all its work anew. The first
+    failing step stops the run; later steps are reported as skipped. Schedule
+    rows that don't parse go to ``schedule_quarantine``.
     """
     from ledgerloom.plans.close import StepLog
     root = root.rstrip("/")
-    steps = StepLog(spark, f"{root}/runs/{run_id or f'close-{as_of}'}")
+    name = run_id or f"close-{as_of}"
+    steps = next(log for log in (StepLog(spark, f"{root}/runs/{name}-{n}") for n in count(1))
+                 if any(log.done(step) is None for step in CLOSE_STEPS))
 
     def adjustments() -> int:
-        refresh_adjustments(spark, data_dir, f"{root}/adjustments")
+        refresh_adjustments(spark, data_dir, f"{root}/adjustments",
+                            quarantine=f"{root}/schedule_quarantine")
         return steps.rows_of(f"{root}/adjustments")
 
     def dimensions() -> int:

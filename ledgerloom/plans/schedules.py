@@ -108,19 +108,19 @@ with cells as (
          then try_cast(regexp_replace(y, '\.0*$', '') as integer) end as year,
     case when regexp_matches(m, '^[+-]?[0-9]+(\.0*)?$')
          then try_cast(regexp_replace(m, '\.0*$', '') as integer) end as month,
-    case when regexp_matches(c, '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$')
+    case when regexp_matches(c, '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]{{1,3}})?$')
          then try_cast(c as decimal(19,2)) end as cumulative
   from cells
 )
 select *, case
   when y is null or y = '' then 'year missing'
   when not regexp_matches(y, '^[+-]?[0-9]+(\.0*)?$') then 'year not a whole number'
-  when year is null or year < 1 or year > 9999 then 'year out of range'
+  when year is null or abs(year) > 200000 then 'year out of range'
   when m is null or m = '' then 'month missing'
   when not regexp_matches(m, '^[+-]?[0-9]+(\.0*)?$') then 'month not a whole number'
   when month is null or month < 1 or month > 12 then 'month outside 1-12'
   when c is not null and c <> ''
-       and not regexp_matches(c, '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$')
+       and not regexp_matches(c, '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]{{1,3}})?$')
        then 'cumulative not a number'
   when c is not null and c <> '' and cumulative is null then 'cumulative out of range'
   end as fault
@@ -212,10 +212,10 @@ with present as (
 )
 select m.series, m.period_start,
   (select min(p.period_start) from present p
-   where p.series = m.series and p.period_start > m.period_start) as next_present
+   where p.series is not distinct from m.series and p.period_start > m.period_start) as next_present
 from months m
 where not exists (select 1 from present p
-                  where p.series = m.series and p.period_start = m.period_start)
+                  where p.series is not distinct from m.series and p.period_start = m.period_start)
 """
 
 SCHEDULE_REPEATED_MONTHS_SQL = f"""

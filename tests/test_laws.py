@@ -12,7 +12,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from conftest import bag, extract
+from extract_checks import bag, extract
 from ledgerloom.operators import ledger as L
 from ledgerloom.operators import profile as P
 from ledgerloom.operators import schedule as S

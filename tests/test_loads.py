@@ -12,7 +12,7 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import extract
+from extract_checks import extract
 from ledgerloom.plans import loads
 from ledgerloom.schemas import ADJUSTMENTS
 from ledgerloom.sinks import loads as W
@@ -96,17 +96,35 @@ def test_movements_upsert_equals_a_full_rewrite(spark):
     assert again.count() == full.count()
 
 
-def test_close_run_restarts_from_first_unfinished_step(spark):
-    data = extract("sf0.001")
-    root = _folder()
-    stored = W.amount_money(spark.read.parquet(f"{data}/stored_adjustments.parquet"))
-    publish(W.conform(stored, ADJUSTMENTS), f"{root}/adjustments", allow_empty=True)
-    first = {r.step: (r.rows, r.status) for r in loads.monthly_close_run(spark, data, root)
-             .collect()}
-    assert all(s == "ok" for _, s in first.values())
-    again = {r.step: (r.rows, r.status) for r in loads.monthly_close_run(spark, data, root)
-             .collect()}
-    assert again == first
+def test_close_run_resumes_after_a_failure_and_starts_anew_after_success(spark, monkeypatch):
+    data, root = extract("sf0.001"), _folder()
+    calls = []
+
+    def counted(name):
+        work = getattr(loads, name)
+
+        def run(*args, **kwargs):
+            calls.append(name)
+            if name == "write_movements_table" and calls.count(name) == 1:
+                raise RuntimeError("stopped for the test")
+            return work(*args, **kwargs)
+        monkeypatch.setattr(loads, name, run)
+
+    for name in loads.CLOSE_STEPS:
+        counted(name)
+
+    def close():
+        calls_before = len(calls)
+        rows = {r.step: r.status for r in loads.monthly_close_run(spark, data, root).collect()}
+        return rows, calls[calls_before:]
+
+    stopped, _ = close()
+    assert list(stopped.values()) == ["ok", "ok", "failed", "skipped"]
+    resumed, done = close()
+    assert set(resumed.values()) == {"ok"}
+    assert done == ["write_movements_table", "export_statement_reports"]
+    again, done = close()
+    assert set(again.values()) == {"ok"} and done == loads.CLOSE_STEPS
 
 
 def test_close_run_reports_failure_and_skips_later_steps(spark):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import extract
+from extract_checks import extract
 from ledgerloom.plans import accounts, checks, hierarchies, ledger, statements
 
 JOBS = [
@@ -53,7 +53,8 @@ def test_movements_do_not_read_memo_text(spark):
 
 def test_ledger_sides_shuffle_and_only_periods_are_broadcast(spark):
     plan = _plan(ledger.ledger_movements(spark, extract("sf0.01")))
-    assert plan.count("ShuffledHashJoin") == 2
+    assert plan.count("SortMergeJoin") == 2
+    assert "ShuffledHashJoin" not in plan
     assert plan.count("BroadcastExchange") == 1
     broadcast = plan[plan.index("BroadcastExchange"):]
     scan = next(line for line in broadcast.splitlines() if "FileScan" in line)

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from conftest import extract
+from extract_checks import extract
 from ledgerloom.sources.tables import Tables
 from ledgerloom.workspace import (
     bounded_broadcast, estimated_bytes, input_bytes, literal_rows,
