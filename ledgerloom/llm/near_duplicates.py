@@ -186,7 +186,7 @@ def _pairs_by_key(filed: DataFrame, choose: Callable[[_Files], Iterator[tuple[in
 def _confirmed(docs: DataFrame, pairs: DataFrame, name: str) -> DataFrame:
     """The pairs whose full sets are similar enough."""
     pairs = stored(pairs, name)
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     sets = stored(by_batch(docs.join(wanted, "doc_id", "left_semi").select("doc_id", "text"), _full_sets, "doc_id long, shingles array<long>", _blocks), "shingle-sets")
     # Both sides grow with the corpus, so they meet by joins that spill at any size.
     both = (pairs.hint("merge").join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a")), "a")
