@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.decontaminate import leaked_items
+from ledgerloom.llm.decontaminate import without_leaks
 from ledgerloom.llm.frames import documents, stored
 from ledgerloom.llm.near_duplicates import near_duplicate_groups
 from ledgerloom.llm.personal_data import redacted
@@ -39,7 +39,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leaves out documents that give away a benchmark item."""
     benchmark = spark.read.parquet(f"{data_dir.rstrip('/')}/benchmark.parquet")
-    return docs.join(leaked_items(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti")
+    return without_leaks(docs, benchmark)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -92,23 +93,25 @@ class Items:
                     yield int(text[a]), self.ids[item[a]], int(self.sizes[item[a]]), found
 
 
+def _sent_items(benchmark: DataFrame, item_id: str, item_text: str) -> Iterator[Broadcast]:
+    """The benchmark's ids and texts, sent to the executors in blocks of bounded size."""
+    items = benchmark.select(F.col(item_id).cast("long").alias("id"), F.col(item_text).alias("text")).filter("text is not null")
+    blocks = int(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // ITEM_BLOCK_BYTES + 1
+    for block in range(blocks):
+        rows = items.filter(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).collect()
+        yield benchmark.sparkSession.sparkContext.broadcast(([r.id for r in rows], [r.text for r in rows]))
+
+
 def leaked_items(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_COVERAGE, doc_id: str = "doc_id", text: str = "text",
                  item_id: str = "item_id", item_text: str = "text") -> DataFrame:
     """One row per document and test item that it gives away: doc_id, item_id,
     item_words, covered_words, tiles and coverage.
 
-    The benchmark reaches the executors in blocks of bounded size; a larger one
-    takes more passes over the documents.
+    A benchmark of several blocks takes as many passes over the documents.
     """
-    spark = docs.sparkSession
-    items = benchmark.select(F.col(item_id).cast("long").alias("id"), F.col(item_text).alias("text")).filter("text is not null")
-    blocks = int(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // ITEM_BLOCK_BYTES + 1
     narrow = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     found = None
-    for block in range(blocks):
-        rows = items.filter(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).collect()
-        sent = spark.sparkContext.broadcast(([r.id for r in rows], [r.text for r in rows]))
-
+    for sent in _sent_items(benchmark, item_id, item_text):
         def run(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
             index = Items(*sent.value)
             for batch in in_blocks(batches, "text"):
@@ -121,3 +124,21 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_COV
         own = narrow.mapInArrow(run, "doc_id long, item_id long, item_words long, covered_words long, tiles long")
         found = own if found is None else found.union(own)
     return found.withColumn("coverage", F.col("covered_words") / F.col("item_words"))
+
+
+def without_leaks(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_COVERAGE, text: str = "text",
+                  item_id: str = "item_id", item_text: str = "text") -> DataFrame:
+    """The rows of docs, unchanged, whose text gives away no test item.
+
+    Each row is judged where it is read, so no text is shuffled.
+    """
+    for sent in _sent_items(benchmark, item_id, item_text):
+        def run(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
+            index = Items(*sent.value)
+            for batch in in_blocks(batches, text):
+                clean = np.ones(len(batch), bool)
+                clean[[leak[0] for leak in index.leaks(batch.column(batch.schema.get_field_index(text)), least)]] = False
+                yield batch.filter(pa.array(clean))
+
+        docs = docs.mapInArrow(run, docs.schema)
+    return docs
