@@ -17,7 +17,10 @@ Copies are dealt with in steps that keep the work in proportion:
 2. Under each key, only the closest pairs that hold its documents together are
    confirmed. That settles groups of copies without looking at all their pairs.
 3. Only keys whose documents are still in different groups are compared in
-   full, and only across groups, so no link between groups is missed.
+   full, and only across groups, so no link between groups is missed. Here the
+   sets themselves travel with all but long documents, so pairs that are merely
+   alike are ruled out on the spot, and a link within a group just found is
+   not reported again.
 
 NULL and empty texts are linked with nothing. A row without an id stands alone.
 """
@@ -46,6 +49,9 @@ ALL_SYMBOLS = INDEX_SYMBOLS + FIRST_SYMBOLS + LAST_SYMBOLS
 MOST_DIFFERENT = 144
 #: Of the first 96, for pairs worth confirming before all others.
 SURELY_CLOSE = 29
+#: Sets of up to this many shingles travel with their documents to the last
+#: comparison; pairs with a longer one are told apart by `_confirmed` alone.
+MOST_CARRIED = 1024
 #: Largest number of documents compared with each other in one piece.
 BLOCK = 2048
 
@@ -62,25 +68,40 @@ def _sets(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     return shingles, first, np.concatenate([*own, np.empty(0, np.uint64)]), np.concatenate([[0], np.cumsum([len(x) for x in own])]).astype(np.int64)
 
 
-def _sketch(batch: pa.RecordBatch) -> dict[str, object]:
-    shingles, first, distinct, cuts = _sets(batch)
+def _signatures(shingles: np.ndarray, first: np.ndarray, places: int) -> tuple[pa.Array, pa.Array]:
+    """The symbols of each set in the first `places` places: four bytes each in the index, then one."""
     filled = np.flatnonzero(np.diff(first))
-    least = np.zeros((len(batch), len(_FACTORS)), np.uint64)
+    least = np.zeros((len(first) - 1, places), np.uint64)
     if len(filled):
-        for k, factor in enumerate(_FACTORS):
+        for k, factor in enumerate(_FACTORS[:places]):
             least[filled, k] = np.minimum.reduceat(shingles * factor, first[filled])
     symbols = mixed(least)
-    index, more = (symbols[:, :INDEX_SYMBOLS] >> np.uint64(32)).astype(np.uint32), (symbols[:, INDEX_SYMBOLS:] >> np.uint64(56)).astype(np.uint8)
+    return _binary((symbols[:, :INDEX_SYMBOLS] >> np.uint64(32)).astype(np.uint32)), _binary((symbols[:, INDEX_SYMBOLS:] >> np.uint64(56)).astype(np.uint8))
+
+
+def _sketch(batch: pa.RecordBatch) -> dict[str, object]:
+    _, _, distinct, cuts = _sets(batch)
+    index, more = _signatures(distinct, cuts, INDEX_SYMBOLS + FIRST_SYMBOLS)
+    filled = np.flatnonzero(np.diff(cuts))
     sums = np.zeros((2, len(batch)), np.uint64)
     if len(filled):
         sums[0, filled] = np.add.reduceat(distinct, cuts[filled])
         sums[1, filled] = np.add.reduceat(mixed(distinct ^ np.uint64(0x5DEECE66D)), cuts[filled])
     return {
         "doc_id": batch.column(0), "n_shingles": np.diff(cuts), "set_a": sums[0].view(np.int64), "set_b": sums[1].view(np.int64),
-        "index": _binary(index), "first": _binary(more[:, :FIRST_SYMBOLS]), "last": _binary(more[:, FIRST_SYMBOLS:]),
+        "index": index, "more": more,
     }
 
 
+def _carried(batch: pa.RecordBatch) -> dict[str, object]:
+    """Whole signatures of stored sets, and the sets themselves unless they are long."""
+    cuts = np.concatenate([[0], np.cumsum(batch.column(1).value_lengths().to_numpy())]).astype(np.int64)
+    distinct = batch.column(1).flatten().to_numpy().view(np.uint64)
+    index, more = _signatures(distinct, cuts, ALL_SYMBOLS)
+    carried = [distinct[a:b].tobytes() if b - a <= MOST_CARRIED else b"" for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+    return {"doc_id": batch.column(0), "n_shingles": np.diff(cuts), "index": index, "more": more, "carried": pa.array(carried, pa.binary())}
+
+
 def _binary(rows: np.ndarray) -> pa.Array:
     return pa.array([row.tobytes() for row in np.ascontiguousarray(rows)], pa.binary())
 
@@ -112,11 +133,12 @@ class _Files:
     def __init__(self, table: pa.Table):
         self.ids = table["doc_id"].to_numpy()
         self.sizes = table["n_shingles"].to_numpy()
-        self.groups = table["group"].to_numpy()
+        self.groups = table["group"].to_numpy().copy()
         self.sides = table["side"].to_numpy()
         self.index = _symbols(table["index"], np.uint32)
         self.more = _symbols(table["more"], np.uint8)
         self.slot = table["key"][0].as_py() % INDEX_SYMBOLS
+        self.sets = [np.frombuffer(x, np.uint64) for x in table["carried"].to_pylist()] if "carried" in table.column_names else []
 
     def distances(self, i: int, others: slice | np.ndarray) -> np.ndarray:
         """Differing symbols; all of them if the sizes alone rule a link out."""
@@ -124,6 +146,19 @@ class _Files:
         low, high = np.minimum(self.sizes[others], self.sizes[i]), np.maximum(self.sizes[others], self.sizes[i])
         return np.where(100 * low >= PERCENT * high, apart, ALL_SYMBOLS + 1)
 
+    def linked(self, i: int, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Others that are linked with i by their sets, and those whose sets aren't here."""
+        own = self.sets[i]
+        known = others[self.sizes[others] <= MOST_CARRIED] if len(own) else others[:0]
+        if not len(known):
+            return known, others
+        sets = [self.sets[j] for j in known]
+        values = np.concatenate(sets)
+        found = own[np.minimum(np.searchsorted(own, values), len(own) - 1)] == values
+        common = np.add.reduceat(found, np.cumsum([0, *map(len, sets[:-1])]), dtype=np.int64)
+        near = 100 * common >= PERCENT * (self.sizes[known] + self.sizes[i] - common)
+        return known[near], others[self.sizes[others] > MOST_CARRIED]
+
 
 def _closest(files: _Files) -> Iterator[tuple[int, int]]:
     """Pairs that join the documents of one key into trees, closest first."""
@@ -152,8 +187,13 @@ def _across(files: _Files) -> Iterator[tuple[int, int]]:
         if len(others):
             same = (files.index[others] == files.index[i]).reshape(-1, CHUNKS, CHUNK_SYMBOLS)
             shared = (same.sum(2)[:, :, None] - same == CHUNK_SYMBOLS - 1).reshape(-1, INDEX_SYMBOLS)
-            for j in others[shared.argmax(1) == files.slot].tolist():
+            sure, open_ones = files.linked(i, others[shared.argmax(1) == files.slot])
+            for j in open_ones.tolist():
                 yield int(files.ids[i]), int(files.ids[j])
+            for j in sure.tolist():
+                if files.groups[j] != files.groups[i]:
+                    yield int(files.ids[i]), int(files.ids[j])
+                    files.groups[files.groups == files.groups[j]] = files.groups[i]
 
 
 def _pairs_by_key(filed: DataFrame, choose: Callable[[_Files], Iterator[tuple[int, int]]]) -> DataFrame:
@@ -179,15 +219,15 @@ def _pairs_by_key(filed: DataFrame, choose: Callable[[_Files], Iterator[tuple[in
         if held:
             yield found(pa.Table.from_batches(held))
 
-    ordered = filed.select("key", "piece", "doc_id", "n_shingles", "group", "side", "index", "more").repartition("key", "piece")
+    ordered = filed.select("key", "piece", *[c for c in filed.columns if c not in ("key", "piece")]).repartition("key", "piece")
     return ordered.sortWithinPartitions("key", "piece").mapInArrow(run, "a long, b long").filter("a > b").distinct()
 
 
-def _confirmed(docs: DataFrame, pairs: DataFrame, name: str) -> DataFrame:
+def _confirmed(sets: DataFrame, pairs: DataFrame, name: str) -> DataFrame:
     """The pairs whose full sets are similar enough."""
     pairs = stored(pairs, name)
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = stored(by_batch(docs.join(wanted, "doc_id", "left_semi").select("doc_id", "text"), _full_sets, "doc_id long, shingles array<long>", _blocks), "shingle-sets")
+    sets = sets.join(wanted, "doc_id", "left_semi")
     # Both sides grow with the corpus, so they meet by joins that spill at any size.
     both = (pairs.hint("merge").join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a")), "a")
             .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b")), "b"))
@@ -199,7 +239,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     """Per row: doc_id, n_shingles, component_id (the least id of its group) and
     kept, which holds for that one document."""
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    sketches = stored(by_batch(docs, _sketch, "doc_id long, n_shingles long, set_a long, set_b long, index binary, first binary, last binary", _blocks), "sketches")
+    sketches = stored(by_batch(docs, _sketch, "doc_id long, n_shingles long, set_a long, set_b long, index binary, more binary", _blocks), "sketches")
     same_set = ["set_a", "set_b", "n_shingles"]
     sets = sketches.filter("n_shingles > 0 and doc_id is not null").groupBy(*same_set).agg(F.min("doc_id").alias("first"))
     firsts = sketches.select("doc_id", "index").join(sets.select(F.col("first").alias("doc_id")).hint("merge"), "doc_id", "left_semi")
@@ -208,20 +248,26 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     counts = keys.groupBy("key").agg(F.count("*").alias("filed")).filter("filed > 1")
     filed = stored(keys.join(counts, "key"), "shared-keys")
 
+    # The texts move once, those that share a key; all later steps read their sets.
+    wanted = filed.select("doc_id").distinct()
+    sets_of = stored(by_batch(docs.join(wanted, "doc_id", "left_semi").select("doc_id", "text"), _full_sets, "doc_id long, shingles array<long>", _blocks), "shingle-sets")
+
     blocks = F.ceil(F.col("filed") / BLOCK).cast("int")
     own_block = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
     alone = filed.select("key", "doc_id", own_block.alias("piece"), F.lit(0).alias("side"), F.lit(0).cast("long").alias("group"))
-    links = _confirmed(docs, _pairs_by_key(alone.join(sketches.select("doc_id", "n_shingles", "index", F.col("first").alias("more")), "doc_id"), _closest), "closest-pairs")
+    links = _confirmed(sets_of, _pairs_by_key(alone.join(sketches.select("doc_id", "n_shingles", "index", "more"), "doc_id"), _closest), "closest-pairs")
     roots = component_roots(links)
 
     grouped = filed.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("group", F.coalesce("root", "doc_id"))
     unsettled = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high").select("key")
     # A key with many documents is compared block by block: every document goes
     # to each pair of blocks that its own is part of.
-    spread = (grouped.join(unsettled, "key", "left_semi").withColumn("side", own_block)
-              .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-              .withColumn("piece", F.least("side", "other") * blocks + F.greatest("side", "other")))
-    more = _confirmed(docs, _pairs_by_key(spread.join(sketches.select("doc_id", "n_shingles", "index", F.concat("first", "last").alias("more")), "doc_id"), _across), "pairs-across")
+    spread = stored(grouped.join(unsettled, "key", "left_semi").withColumn("side", own_block)
+                    .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+                    .select("key", "doc_id", (F.least("side", "other") * blocks + F.greatest("side", "other")).alias("piece"), "side", "group"), "unsettled-keys")
+    open_sets = sets_of.join(spread.select("doc_id").distinct(), "doc_id", "left_semi")
+    whole = by_batch(open_sets, _carried, "doc_id long, n_shingles long, index binary, more binary, carried binary")
+    more = _confirmed(sets_of, _pairs_by_key(spread.join(whole, "doc_id"), _across), "pairs-across")
     roots = component_roots(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
 
     groups = sets.join(roots, F.col("first") == F.col("node"), "left").select(*same_set, F.coalesce("root", "first").alias("least"))

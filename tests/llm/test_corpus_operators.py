@@ -47,6 +47,23 @@ def test_near_duplicate_groups_follow_the_full_sets(docs):
     assert rows[None].component_id is None and rows[None].kept
 
 
+def test_duplicate_groups_equal_brute_force(spark):
+    """Variants of one text at every similarity around the limit, long sets included."""
+    rng, base = random.Random(4), _words(2, 130)
+    texts = [" ".join(rng.choice("xyz") + w if rng.random() < rng.choice([0.01, 0.03, 0.05]) else w for w in base) for _ in range(120)]
+    long = _words(3, 1500)
+    texts += [" ".join(long), " ".join([*long[:1400], *_words(7, 100)]), " ".join([*long[:1000], *_words(8, 500)])]
+    sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    least = list(range(len(texts)))
+    for i, own in enumerate(sets):
+        for j in range(i):
+            if 100 * len(own & sets[j]) >= 75 * len(own | sets[j]) and least[i] != least[j]:
+                low, high = sorted((least[i], least[j]))
+                least = [low if x == high else x for x in least]
+    rows = _by_id(near_duplicates.near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [rows[i].component_id for i in range(len(texts))] == least and 2 < len(set(least)) < len(texts)
+
+
 def test_every_operator_takes_an_empty_table_and_odd_rows(spark, docs):
     tokens = os.environ["TOKENIZER_DIR"]
     model = quality_model.TextModel.fitted(quality_model.features(pa.array(["good text here", "### $$$"] * 5)), pa.array([1.0, 0.0] * 5).to_numpy())
@@ -105,6 +122,8 @@ def test_benchmark_passages_are_found_in_any_order(spark):
     found = decontaminate.leaked_items(docs, benchmark).collect()
     assert [(r.doc_id, r.item_id, r.covered_words, r.tiles) for r in found] == [(0, 7, 40, 2)]
     assert decontaminate.leaked_items(docs, benchmark.limit(0)).count() == 0
+    assert sorted(r.doc_id for r in decontaminate.without_leaks(docs, benchmark).collect()) == [1, 2, 3, 4]
+    assert decontaminate.without_leaks(docs, benchmark.limit(0)).count() == 5
 
 
 def test_pieces_and_counts_equal_the_libraries():
