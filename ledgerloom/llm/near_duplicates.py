@@ -18,9 +18,12 @@ Copies are dealt with in steps that keep the work in proportion:
    confirmed. That settles groups of copies without looking at all their pairs.
 3. Only keys whose documents are still in different groups are compared in
    full, and only across groups, so no link between groups is missed. Here the
-   sets themselves travel with all but long documents, so pairs that are merely
-   alike are ruled out on the spot, and a link within a group just found is
-   not reported again.
+   sets travel, as short hashes, with all but long documents, so pairs that are
+   merely alike are ruled out on the spot, and a link within a group just found
+   is not reported again.
+
+Documents that are much alike meet under many keys. Of keys that hold the same
+documents one is enough.
 
 NULL and empty texts are linked with nothing. A row without an id stands alone.
 """
@@ -51,6 +54,8 @@ MOST_DIFFERENT = 144
 SURELY_CLOSE = 29
 #: Sets of up to this many shingles travel with their documents to the last
 #: comparison; pairs with a longer one are told apart by `_confirmed` alone.
+#: They travel as 32-bit hashes: two of the longest seem to share one shingle too
+#: many once in 4,000 pairs, which matters only to a pair that is just one short.
 MOST_CARRIED = 1024
 #: Largest number of documents compared with each other in one piece.
 BLOCK = 2048
@@ -98,7 +103,8 @@ def _carried(batch: pa.RecordBatch) -> dict[str, object]:
     cuts = np.concatenate([[0], np.cumsum(batch.column(1).value_lengths().to_numpy())]).astype(np.int64)
     distinct = batch.column(1).flatten().to_numpy().view(np.uint64)
     index, more = _signatures(distinct, cuts, ALL_SYMBOLS)
-    carried = [distinct[a:b].tobytes() if b - a <= MOST_CARRIED else b"" for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+    short = (distinct >> np.uint64(32)).astype(np.uint32)
+    carried = [short[a:b].tobytes() if b - a <= MOST_CARRIED else b"" for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
     return {"doc_id": batch.column(0), "n_shingles": np.diff(cuts), "index": index, "more": more, "carried": pa.array(carried, pa.binary())}
 
 
@@ -138,7 +144,7 @@ class _Files:
         self.index = _symbols(table["index"], np.uint32)
         self.more = _symbols(table["more"], np.uint8)
         self.slot = table["key"][0].as_py() % INDEX_SYMBOLS
-        self.sets = [np.frombuffer(x, np.uint64) for x in table["carried"].to_pylist()] if "carried" in table.column_names else []
+        self.sets = [np.frombuffer(x, np.uint32) for x in table["carried"].to_pylist()] if "carried" in table.column_names else []
 
     def distances(self, i: int, others: slice | np.ndarray) -> np.ndarray:
         """Differing symbols; all of them if the sizes alone rule a link out."""
@@ -235,6 +241,21 @@ def _confirmed(sets: DataFrame, pairs: DataFrame, name: str) -> DataFrame:
     return both.filter(100 * common >= PERCENT * (F.size("of_a") + F.size("of_b") - common)).select("a", "b")
 
 
+def _telling_keys(shared: DataFrame) -> DataFrame:
+    """Of all keys that hold the same documents, the one of the least slot.
+
+    A pair's first common key is always kept: an earlier key with the same
+    documents would be a common key as well.
+    """
+    digest = F.xxhash64("doc_id")
+    held = ["filed", "low", "high", "digest_a", "digest_b"]
+    members = shared.groupBy("key", "filed").agg(
+        F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
+        F.sum(F.shiftright(digest, 32)).alias("digest_a"), F.sum(digest.bitwiseAND(F.lit((1 << 32) - 1))).alias("digest_b"))
+    first = members.groupBy(*held).agg(F.min(F.struct(F.pmod("key", F.lit(INDEX_SYMBOLS)), "key")).alias("first"))
+    return shared.join(first.select("first.key"), "key", "left_semi")
+
+
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row: doc_id, n_shingles, component_id (the least id of its group) and
     kept, which holds for that one document."""
@@ -246,7 +267,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
 
     keys = by_batch(firsts, _keys, "doc_id long, key long")
     counts = keys.groupBy("key").agg(F.count("*").alias("filed")).filter("filed > 1")
-    filed = stored(keys.join(counts, "key"), "shared-keys")
+    filed = stored(_telling_keys(stored(keys.join(counts, "key"), "shared-keys")), "telling-keys")
 
     # The texts move once, those that share a key; all later steps read their sets.
     wanted = filed.select("doc_id").distinct()
