@@ -269,8 +269,10 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     counts = keys.groupBy("key").agg(F.count("*").alias("filed")).filter("filed > 1")
     filed = stored(_telling_keys(stored(keys.join(counts, "key"), "shared-keys")), "telling-keys")
 
-    # The texts move once, those that share a key; all later steps read their sets.
-    wanted = filed.select("doc_id").distinct()
+    # Texts that share a key are read once more; all later steps read their sets.
+    # The ids are stored first, so that Spark knows their size when it plans the
+    # join: while they are few, texts don't move for it.
+    wanted = stored(filed.select("doc_id").distinct(), "documents-to-compare")
     sets_of = stored(by_batch(docs.join(wanted, "doc_id", "left_semi").select("doc_id", "text"), _full_sets, "doc_id long, shingles array<long>", _blocks), "shingle-sets")
 
     blocks = F.ceil(F.col("filed") / BLOCK).cast("int")
