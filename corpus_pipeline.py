@@ -21,7 +21,8 @@ from ledgerloom.llm.quality_rules import judged_documents
 
 def drop_rejected(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leaves out documents that break the quality rules; a row without an id stays."""
-    rejected = judged_documents(docs).filter("not kept").select("doc_id").distinct()
+    # Stored, the ids have a known size, and few of them meet the texts without a shuffle.
+    rejected = stored(judged_documents(docs).filter("not kept").select("doc_id").distinct(), "rejected-documents")
     return docs.join(rejected, "doc_id", "left_anti")
 
 
