@@ -84,7 +84,7 @@ def upsert_movements_for_periods(spark: SparkSession, target: str,
 
 def refresh_dimensions(dim3: DataFrame, dim4: DataFrame, target3: str,
                        target4: str) -> list[Staged]:
-    """Replaces both dimension tables; if either write fails, neither changes."""
+    """Replaces both dimension tables in one step; readers never see just one new."""
     return publish_all([(dim3, target3), (dim4, target4)], allow_empty=True)
 
 
@@ -97,9 +97,7 @@ def export_reports(summary: DataFrame, detail: DataFrame, out_root: str,
     root = out_root.rstrip("/")
     staged = [("summary", stage(summary, f"{root}/summary", fmt=fmt, allow_empty=True)),
               ("detail", stage(detail, f"{root}/detail", fmt=fmt, allow_empty=True))]
-    spark = summary.sparkSession
-    for _, s in staged:
-        commit(spark, s)
+    commit(summary.sparkSession, *[s for _, s in staged])
     return staged
 
 

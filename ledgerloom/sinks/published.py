@@ -11,6 +11,8 @@ operator of the storage.
 
 Layout: ``<root>/versions/<stamp>-<id>/`` holds the data files of one
 version, and ``<root>/versions/<stamp>-<id>/_COMMITTED`` marks it published.
+Tables that change together share one marker: those of the others name the
+first table's, and count only once it exists.
 """
 
 from __future__ import annotations
@@ -61,8 +63,8 @@ def current_version(spark: SparkSession, root: str) -> str | None:
                    reverse=True)
     for name in names:
         path = f"{root.rstrip('/')}/versions/{name}"
-        marker, _ = _jpath(spark, f"{path}/{MARKER}")
-        if fs.exists(marker):
+        marker = read_marker(spark, f"{path}/{MARKER}")
+        if marker and ("with" not in marker or read_marker(spark, marker["with"])):
             return path
     return None
 
@@ -109,10 +111,13 @@ def stage(df: DataFrame, root: str, partition_by: Sequence[str] = (),
     return Staged(root, path, rows)
 
 
-def commit(spark: SparkSession, staged: Staged) -> None:
-    """Publishes a staged version by creating its commit marker."""
-    write_marker(spark, f"{staged.path}/{MARKER}",
-                 {"rows": staged.rows, "committed_at": time.time()})
+def commit(spark: SparkSession, first: Staged, *others: Staged) -> None:
+    """Publishes staged versions in one step, by the marker of the first."""
+    now, shared = time.time(), f"{first.path}/{MARKER}"
+    for s in others:
+        write_marker(spark, f"{s.path}/{MARKER}",
+                     {"rows": s.rows, "committed_at": now, "with": shared})
+    write_marker(spark, shared, {"rows": first.rows, "committed_at": now})
 
 
 def publish(df: DataFrame, root: str, partition_by: Sequence[str] = (),
@@ -124,18 +129,17 @@ def publish(df: DataFrame, root: str, partition_by: Sequence[str] = (),
 
 
 def publish_all(items: Sequence[tuple[DataFrame, str]], **kwargs) -> list[Staged]:
-    """Writes every table first, then publishes them all.
+    """Writes every table first, then publishes them all in one step.
 
-    If any write fails, none of the tables changes.
+    If the job fails or stops at any point, none of the tables changes.
     """
     staged = [stage(df, root, **kwargs) for df, root in items]
-    for s, (df, _) in zip(staged, items):
-        commit(df.sparkSession, s)
+    commit(items[0][0].sparkSession, *staged)
     return staged
 
 
 def read_marker(spark: SparkSession, path: str) -> dict | None:
-    """The JSON body of a small marker file, or None if it does not exist."""
+    """The JSON body of a small marker file, or None if it isn't fully written."""
     p, fs = _jpath(spark, path)
     if not fs.exists(p):
         return None
@@ -143,7 +147,8 @@ def read_marker(spark: SparkSession, path: str) -> dict | None:
     stream = fs.open(p)
     try:
         reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        return json.loads(reader.readLine())
+        line = reader.readLine()
+        return json.loads(line) if line else None
     finally:
         stream.close()
 
