@@ -2,9 +2,14 @@
 
 A page is read as a sequence of words and tags. Words score positive, words in
 links negative, and each tag costs something. The contiguous stretch with the
-highest sum is the content; one scan from left to right finds it. Menus,
-adverts, forms, comments and the like count for nothing and are left out, as is
-all that lies outside the content a page itself marks.
+highest sum is the content; one scan from left to right finds it. Menus, forms,
+footers and the like count for nothing and are left out.
+
+Markup only hints at the content. Text in an <article> or <main> weighs more;
+text in an element named like an advert, a comment or a sidebar weighs less. A
+stretch keeps to text with the same hints, so cards don't join a story beside
+them, and the stretch with the highest weighted sum wins. Long text thus wins
+over short cards in <article> and in spite of a wrapper named "has-sidebar".
 
 The scores are log-odds learned from pages whose markup says where the content
 is (an <article> or <main> element): how much more often a kind of word or a tag
@@ -47,14 +52,45 @@ _INLINE = frozenset(["a", "abbr", "b", "bdi", "bdo", "br", "cite", "code", "data
                      "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"])
 
 
+class _Named:
+    """The open elements that are named like side matter; an outer one's end also ends those left open in it."""
+
+    def __init__(self) -> None:
+        self.open: list[tuple[str, int]] = []
+        self.depths: dict[str, list[int]] = {}
+
+    def starts(self, name: str, is_named: bool) -> None:
+        if is_named:
+            self.depths.setdefault(name, []).append(1)
+            self.open.append((name, len(self.depths[name])))
+        elif self.depths.get(name):
+            self.depths[name][-1] += 1
+
+    def ends(self, name: str) -> None:
+        if not self.depths.get(name):
+            return
+        self.depths[name][-1] -= 1
+        if not self.depths[name][-1]:
+            last = (name, len(self.depths[name]))
+            while True:
+                ended = self.open.pop()
+                self.depths[ended[0]].pop()
+                if ended == last:
+                    return
+
+
 @dataclass
 class Block:
-    """Text between two block-level tags, with the tags before it."""
+    """Text between two block-level tags, with the tags before it.
+
+    named counts the elements around it that are named like side matter.
+    """
 
     tags: list[str] = field(default_factory=list)
     parts: list[str] = field(default_factory=list)
     side: bool = False
     content: bool = False
+    named: int = 0
     linked: int = 0
 
     def text(self) -> str:
@@ -74,13 +110,12 @@ def _next_tag(page: str, at: int) -> re.Match[str] | None:
 
 def blocks_of(page: str) -> list[Block]:
     """The page's text blocks in order."""
-    blocks, at, side, depth, content, links = [Block()], 0, "", 0, 0, 0
+    blocks, at, side, depth, content, links, around = [Block()], 0, "", 0, 0, 0, _Named()
 
     def add(text: str) -> None:
         if text:
-            if blocks[-1].side != bool(side) or blocks[-1].content != (content > 0):
-                blocks.append(Block())
-            blocks[-1].side, blocks[-1].content = bool(side), content > 0
+            if (blocks[-1].side, blocks[-1].content, blocks[-1].named) != (bool(side), content > 0, len(around.open)):
+                blocks.append(Block(side=bool(side), content=content > 0, named=len(around.open)))
             blocks[-1].parts.append(text)
             blocks[-1].linked += len(text.split()) if links else 0
 
@@ -108,19 +143,22 @@ def blocks_of(page: str) -> list[Block]:
             continue
         if name in _CONTENT:
             content = max(0, content + (-1 if closes else 1))
-            if not closes and depth and side in ("head", "header", "div"):
+            if not closes and depth and side in ("head", "header"):
                 side, depth = "", 0
         if depth:
             depth += (name == side) * (-1 if closes else 1)
             side = side if depth else ""
-        elif not closes and name not in _VOID and name not in _CONTENT and name not in ("html", "body"):
-            named = " ".join(x for m in _NAMES.findall(tag[2]) for x in m if x) if "=" in tag[2] else ""
-            if name in _SIDE or name == "header" and not content or named and _SIDE_NAME.search(named):
-                side, depth = name, 1
+        elif not closes and (name in _SIDE or name == "header" and not content):
+            side, depth = name, 1
+        if closes:
+            around.ends(name)
+        elif name not in _VOID and name not in ("html", "body"):
+            names = " ".join(x for m in _NAMES.findall(tag[2]) for x in m if x) if "=" in tag[2] else ""
+            around.starts(name, bool(names and _SIDE_NAME.search(names)))
         if name == "a":
             links = 0 if closes else 1
         if name not in _INLINE:
-            blocks.append(Block(side=bool(side), content=content > 0))
+            blocks.append(Block(side=bool(side), content=content > 0, named=len(around.open)))
         elif name == "br":
             add(" ")
         blocks[-1].tags.append(name)
@@ -131,32 +169,46 @@ def blocks_of(page: str) -> list[Block]:
 
 @dataclass(frozen=True)
 class Scores:
-    """What a word of each kind adds and what each tag costs."""
+    """What a word of each kind adds and what each tag costs.
+
+    A stretch in marked content weighs `marked` times its sum, and `named` times
+    for each element around it that is named like side matter.
+    """
 
     word: float = 1.0
     linked: float = -1.0
     tags: dict[str, float] = field(default_factory=dict)
     other_tag: float = -0.1
+    marked: float = 1.5
+    named: float = 0.2
 
     @classmethod
     def learned(cls, pages: list[str]) -> Scores:
         """Log-odds of being inside the marked content; words stay positive, the rest negative."""
-        inside, outside = Counter(), Counter()
+        inside, outside, agree = Counter(), Counter(), 0
         for page in pages:
+            balance = 0
             for block in blocks_of(page):
                 into = inside if block.content else outside
                 n = _n_words(block.text())
                 if block.side:
                     continue
+                balance += (n - block.linked) * (1 if block.content else -1)
+                if block.named:
+                    into["named"] += n
+                    continue
                 into["word"] += n - block.linked
                 into["linked"] += block.linked
                 into.update(f"<{name}" for name in block.tags)
+            agree += balance > 0
         if not inside["word"]:
             return cls()
         odds = {kind: math.log((inside[kind] + 1) / (outside[kind] + 1)) for kind in {*inside, *outside, "word", "linked"}}
         # The two tags around a paragraph must cost less than its only word.
         return cls(min(max(odds["word"], 1.0), 3.0), max(min(odds["linked"], -0.5), -3.0),
-                   {kind[1:]: min(max(value, -2.0) / 8, -0.05) for kind, value in odds.items() if kind[0] == "<"})
+                   {kind[1:]: min(max(value, -2.0) / 8, -0.05) for kind, value in odds.items() if kind[0] == "<"},
+                   marked=min(max(math.log((agree + 1) / (len(pages) - agree + 1)), 1.0), 2.0),
+                   named=min(max((inside["named"] + 1) / (inside["named"] + outside["named"] + 5), 0.1), 0.5))
 
     def of(self, block: Block, words: int) -> tuple[float, float]:
         """The score of the tags before a block, and of its words."""
@@ -165,17 +217,10 @@ class Scores:
         return cost, (words - linked) * self.word + linked * self.linked
 
 
-def extracted(page: str | None, scores: Scores) -> str:
-    """The main text: its blocks, joined by two line feeds."""
-    blocks = blocks_of(page) if page else []
-    texts = [b.text() for b in blocks]
-    if any(b.content and t and not b.side for b, t in zip(blocks, texts, strict=True)):
-        for b in blocks:
-            b.side |= not b.content
+def _best_stretch(blocks: list[Block], texts: list[str], scores: Scores) -> tuple[float, list[str]]:
+    """The highest sum of any stretch of the blocks, and the stretch's texts."""
     best, total, start, span = 0.0, 0.0, 0, (0, 0)
     for i, (block, text) in enumerate(zip(blocks, texts, strict=True)):
-        if block.side:  # left out anyway, so an advert must not part an article
-            continue
         cost, gain = scores.of(block, _n_words(text))
         if total + cost <= 0:
             total, start = 0.0, i
@@ -186,7 +231,22 @@ def extracted(page: str | None, scores: Scores) -> str:
             best, span = total, (start, i + 1)
         if total < 0:
             total, start = 0.0, i + 1
-    return "\n\n".join(t for b, t in zip(blocks[slice(*span)], texts[slice(*span)], strict=True) if t and not b.side)
+    return best, [t for t in texts[slice(*span)] if t]
+
+
+def extracted(page: str | None, scores: Scores) -> str:
+    """The main text: its blocks, joined by two line feeds."""
+    places: dict[tuple[bool, int], list[Block]] = {}
+    for block in blocks_of(page) if page else []:
+        if not block.side:  # left out anyway, so a menu must not part an article
+            places.setdefault((block.content, block.named), []).append(block)
+    best, chosen = 0.0, []
+    for (content, named), blocks in places.items():
+        total, texts = _best_stretch(blocks, [b.text() for b in blocks], scores)
+        total *= (scores.marked if content else 1.0) * scores.named ** named
+        if total > best:
+            best, chosen = total, texts
+    return "\n\n".join(chosen)
 
 
 def learned_scores(pages: DataFrame, page: str = "html", page_id: str = "page_id", most: int = MOST_LABELLED) -> Scores:

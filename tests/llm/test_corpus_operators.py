@@ -171,6 +171,16 @@ def test_main_text_leaves_out_everything_around_it():
     assert [main_text.extracted(p, scores) for p in (None, "", "<p", "<!-- x", "a < b")] == ["", "", "", "", "a < b"]
 
 
+def test_main_text_beside_article_cards():
+    story = "\n\n".join(" ".join(_words(i, 60)) for i in range(3))
+    body = "<div class=story>" + "".join(f"<p>{p}</p>" for p in story.split("\n\n")) + "</div>"
+    cards = "".join(f"<article><h3><a href=/{i}>Other news</a></h3><p>A few words on it</p></article>" for i in range(5))
+    comments = f"<div class=comments><article><p>{' '.join(_words(9, 200))}</p></article></div>"
+    for scores in (main_text.Scores(), main_text.Scores.learned([f"<article>{body}</article><p>Imprint</p>"] * 50)):
+        for page in (body + cards, cards + body, body + comments, comments + body + cards, f"<article>{body}</article><p>Imprint</p>{comments}"):
+            assert main_text.extracted(page, scores) == story
+
+
 def test_pipeline_stages_keep_clean_documents(spark, tmp_path):
     texts = [" ".join(_words(i, 80)) for i in range(6)]
     texts += [texts[0], "###", texts[1] + " a@b.org", " ".join(_words(99, 30)) + " " + " ".join(_words(50, 40))]
