@@ -181,6 +181,13 @@ def test_main_text_beside_article_cards():
             assert main_text.extracted(page, scores) == story
 
 
+def test_main_text_in_a_wrapper_named_after_its_sidebar():
+    story, scores = " ".join(_words(1, 100)), main_text.Scores()
+    for name in ("content has-sidebar", "no-sidebar", "page with_footer"):
+        page = f'<p>Skip to text</p><div class="{name}"><div><p>{story}</p></div><div class="sidebar"><p>{" ".join(_words(2, 40))}</p></div></div>'
+        assert main_text.extracted(page, scores) == story
+
+
 def test_pipeline_stages_keep_clean_documents(spark, tmp_path):
     texts = [" ".join(_words(i, 80)) for i in range(6)]
     texts += [texts[0], "###", texts[1] + " a@b.org", " ".join(_words(99, 30)) + " " + " ".join(_words(50, 40))]
