@@ -38,12 +38,13 @@ class Span(NamedTuple):
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
 _DIGIT = re.compile(r"[0-9]")
+_LETTER = re.compile(r"[A-Za-z]")
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
 _KEY_ID = re.compile(r"(?<![A-Za-z0-9])(?:AKIA|ASIA)[A-Z0-9]{16}(?![A-Za-z0-9])")
-_ASSIGNED = re.compile(r"(?<=[=:])[ \"']{0,2}([A-Za-z0-9_/+.-]{12,128}+)(?![A-Za-z0-9_/+.-])")
+_ASSIGNED = re.compile(r"[=:][ \"']{0,2}([A-Za-z0-9_/+.-]{12,}+)(?![A-Za-z0-9_/+.-])")
 _NATIONAL = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 
 _CONTEXT = {
@@ -105,15 +106,21 @@ def _proposed(text: str) -> Iterator[Span]:
         account = m[0].replace(" ", "")
         if 15 <= len(account) <= 34:
             yield from _scored(text, "iban", *m.span(), 0.9 if mod_97(account) else 0.1)
-    for m in _KEY_ID.finditer(text):
-        yield from _scored(text, "secret", *m.span(), 0.9)
-    for m in _ASSIGNED.finditer(text):
-        mixed_value = _DIGIT.search(m[1]) and re.search("[A-Za-z]", m[1])
-        yield from _scored(text, "secret", *m.span(1), 0.4 if mixed_value else 0.2)
     for m in _NATIONAL.finditer(text):
         yield from _scored(text, "national_id", *m.span(), 0.4)
 
 
+def _secrets(text: str) -> Iterator[Span]:
+    if "AKIA" in text or "ASIA" in text:
+        for m in _KEY_ID.finditer(text):
+            yield from _scored(text, "secret", *m.span(), 0.9)
+    for m in _ASSIGNED.finditer(text):
+        digits, letters = _DIGIT.search(m[1]), _LETTER.search(m[1])
+        # Rules such as "----" and the rest of "https://..." are no values.
+        weak = 0.3 if (digits or letters) and not m[1].startswith("//") else 0.1
+        yield from _scored(text, "secret", *m.span(1), 0.4 if digits and letters else weak)
+
+
 def spans_of(text: str | None) -> list[Span]:
     """All personal data in a text, by start and then by kind."""
     if not text:
@@ -121,6 +128,7 @@ def spans_of(text: str | None) -> list[Span]:
     found = list(_emails(text)) if "@" in text else []
     if _DIGIT.search(text):
         found += [*_numbers(text), *_proposed(text)]
+    found += _secrets(text)
     return sorted(found, key=lambda s: (s.start, KINDS.index(s.kind), s.end))
 
 

@@ -100,6 +100,14 @@ def test_personal_data_spans():
     assert personal_data.redacted_text("write to a@b.org today") == "write to <email> today"
 
 
+def test_secrets_of_any_length_and_of_letters_only():
+    token = ".".join(["eyJhbGciOiJIUzI1NiJ9", "a1B2" * 60, "c3D4" * 11])  # made up, like a signed web token
+    assert personal_data.redacted_text(f"token={token} end") == "token=<secret> end"
+    assert personal_data.redacted_text("password: correcthorsebattery") == "password: <secret>"
+    for text in ("note: correcthorsebattery", "password: ------------", "new password: https://example.org/help"):
+        assert personal_data.spans_of(text) == []
+
+
 def test_personal_data_digest_of_no_spans(docs):
     assert _by_id(personal_data.found_spans(docs))[0].base_sha256 == hashlib.sha256(b"").hexdigest()
 
