@@ -42,11 +42,18 @@ _LETTER = re.compile(r"[A-Za-z]")
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+_IBAN = re.compile(r"(?<![A-Za-z0-9])(?=([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}))")
+_WORD_END = re.compile(r"(?<=[A-Z0-9])(?![A-Za-z0-9])")
 _KEY_ID = re.compile(r"(?<![A-Za-z0-9])(?:AKIA|ASIA)[A-Z0-9]{16}(?![A-Za-z0-9])")
 _ASSIGNED = re.compile(r"[=:][ \"']{0,2}([A-Za-z0-9_/+.-]{12,}+)(?![A-Za-z0-9_/+.-])")
 _NATIONAL = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 
+#: The length of a bank account number by its country code.
+_IBAN_LENGTHS = {code: int(length) for length, codes in (part.split(":") for part in (
+    "15:NO 16:BE 18:DK,FI,FK,FO,GL,NL,SD 19:MK,SI 20:AT,BA,EE,KZ,LT,LU,MN,XK 21:CH,HR,LI,LV 22:BG,BH,CR,DE,GB,GE,IE,ME,RS,VA "
+    "23:AE,GI,IL,IQ,OM,SO,TL 24:AD,CZ,ES,MD,PK,RO,SA,SE,SK,TN,VG 25:LY,PT,ST 26:IS,TR 27:BI,DJ,FR,GR,IT,MC,MR,SM "
+    "28:AL,AZ,BY,CY,DO,GT,HN,HU,LB,NI,PL,SV 29:BR,EG,PS,QA,UA 30:JO,KW,MU,YE 31:MT,SC 32:LC 33:RU").split()) for code in codes.split(",")}
+
 _CONTEXT = {
     "iban": re.compile(r"\b(?:iban|account|konto|cuenta|compte)\b", re.I),
     "secret": re.compile(r"\b(?:pass(?:word|wd)?|pwd|token|secret|api[_ -]?key)\b", re.I),
@@ -68,6 +75,20 @@ def mod_97(account: str) -> bool:
     return int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
 
 
+def _account_end(text: str, start: int, end: int) -> int:
+    """Where the valid account number at `start` ends, `end` at the latest; 0 if there is none.
+
+    Capitals and digits may follow it, so it ends with the word that completes
+    its country's length, or for other codes with the last word that fits.
+    """
+    # One more character is searched, as it tells whether a word ends at `end`.
+    for cut in reversed([m.start() for m in _WORD_END.finditer(text, start, end + 1) if m.start() <= end]):
+        account = text[start:cut].replace(" ", "")
+        if len(account) >= 15 and len(account) == _IBAN_LENGTHS.get(account[:2], len(account)) and mod_97(account):
+            return cut
+    return 0
+
+
 def _emails(text: str) -> Iterator[Span]:
     done, at = 0, text.find("@")
     while at >= 0:
@@ -102,10 +123,11 @@ def _scored(text: str, kind: str, start: int, end: int, score: float) -> Iterato
 
 
 def _proposed(text: str) -> Iterator[Span]:
+    done = 0
     for m in _IBAN.finditer(text):
-        account = m[0].replace(" ", "")
-        if 15 <= len(account) <= 34:
-            yield from _scored(text, "iban", *m.span(), 0.9 if mod_97(account) else 0.1)
+        if m.start() >= done and (end := _account_end(text, *m.span(1))):
+            done = end
+            yield from _scored(text, "iban", m.start(), end, 0.9)
     for m in _NATIONAL.finditer(text):
         yield from _scored(text, "national_id", *m.span(), 0.4)
 

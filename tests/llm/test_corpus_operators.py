@@ -108,6 +108,14 @@ def test_secrets_of_any_length_and_of_letters_only():
         assert personal_data.spans_of(text) == []
 
 
+def test_account_numbers_end_before_the_words_after_them():
+    account = "GB82 WEST 1234 5698 7654 32"  # the usual example, no real account
+    for before, after in (("to ", " BIC ABCDGB2L"), ("", " 2024"), ("REF AB12 ", " EUR"), ("", ""), ("", " Now"), ("", f" {'A' * 40}")):
+        assert personal_data.redacted_text(before + account + after) == f"{before}<iban>{after}"
+    assert personal_data.redacted_text(f"{account} {account}") == "<iban> <iban>"
+    assert personal_data.spans_of(account + "1") == []
+
+
 def test_personal_data_digest_of_no_spans(docs):
     assert _by_id(personal_data.found_spans(docs))[0].base_sha256 == hashlib.sha256(b"").hexdigest()
 
