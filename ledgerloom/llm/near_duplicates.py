@@ -42,10 +42,11 @@ from ledgerloom.llm.frames import by_batch, stored
 from ledgerloom.llm.words import in_blocks, mixed, shingles_of, words_of
 
 PERCENT = 75
-CHUNKS, CHUNK_SYMBOLS = 8, 4
+#: A pair of exactly 75 % similarity shares no key once in 10 million pairs.
+CHUNKS, CHUNK_SYMBOLS = 12, 4
 INDEX_SYMBOLS = CHUNKS * CHUNK_SYMBOLS
 #: Symbols of one byte each: those for a first comparison, and the rest.
-FIRST_SYMBOLS, LAST_SYMBOLS = 64, 320
+FIRST_SYMBOLS, LAST_SYMBOLS = 48, 320
 ALL_SYMBOLS = INDEX_SYMBOLS + FIRST_SYMBOLS + LAST_SYMBOLS
 #: A pair of exactly 75 % similarity differs in 104 of the 416 symbols on
 #: average, with a deviation of 8.8; more than 144 happen once in 200,000 pairs.
@@ -117,10 +118,11 @@ def _symbols(column: pa.Array | pa.ChunkedArray, kind: type) -> np.ndarray:
 
 
 def _keys(batch: pa.RecordBatch) -> dict[str, object]:
-    """One row per document, chunk and symbol left out; the key's last bits tell which."""
+    """One row per document, chunk and symbol left out; the key's remainder tells which."""
     parts = _symbols(batch.column(1), np.uint32).astype(np.uint64).reshape(-1, CHUNKS, CHUNK_SYMBOLS) * _KEY_FACTORS
     keys = mixed(parts.sum(2, dtype=np.uint64)[:, :, None] - parts).reshape(-1, INDEX_SYMBOLS)
-    keys = keys // np.uint64(INDEX_SYMBOLS) * np.uint64(INDEX_SYMBOLS) + _SLOTS
+    # Two bits less keep keys positive as signed numbers, whose remainder is the slot.
+    keys = (keys >> np.uint64(2)) // np.uint64(INDEX_SYMBOLS) * np.uint64(INDEX_SYMBOLS) + _SLOTS
     return {"doc_id": np.repeat(batch.column(0).to_numpy(), INDEX_SYMBOLS), "key": keys.reshape(-1).view(np.int64)}
 
 

@@ -64,6 +64,12 @@ def test_duplicate_groups_equal_brute_force(spark):
     assert [rows[i].component_id for i in range(len(texts))] == least and 2 < len(set(least)) < len(texts)
 
 
+def test_similar_pairs_share_a_key():
+    """The chance that a pair at the limit agrees in no chunk in all symbols but one."""
+    alike, n = near_duplicates.PERCENT / 100, near_duplicates.CHUNK_SYMBOLS
+    assert (1 - alike**n - n * alike**(n - 1) * (1 - alike)) ** near_duplicates.CHUNKS < 2e-7
+
+
 def test_every_operator_takes_an_empty_table_and_odd_rows(spark, docs):
     tokens = os.environ["TOKENIZER_DIR"]
     model = quality_model.TextModel.fitted(quality_model.features(pa.array(["good text here", "### $$$"] * 5)), pa.array([1.0, 0.0] * 5).to_numpy())
