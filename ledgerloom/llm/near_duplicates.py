@@ -56,7 +56,7 @@ SURELY_CLOSE = 29
 #: Sets of up to this many shingles travel with their documents to the last
 #: comparison; pairs with a longer one are told apart by `_confirmed` alone.
 #: They travel as 32-bit hashes: two of the longest seem to share one shingle too
-#: many once in 4,000 pairs, which matters only to a pair that is just one short.
+#: many once in 4,000 pairs, so pairs that one shingle decides are left to it too.
 MOST_CARRIED = 1024
 #: Largest number of documents compared with each other in one piece.
 BLOCK = 2048
@@ -155,7 +155,7 @@ class _Files:
         return np.where(100 * low >= PERCENT * high, apart, ALL_SYMBOLS + 1)
 
     def linked(self, i: int, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Others that are linked with i by their sets, and those whose sets aren't here."""
+        """Others that are linked with i by their sets, and those that only the full sets can tell."""
         own = self.sets[i]
         known = others[self.sizes[others] <= MOST_CARRIED] if len(own) else others[:0]
         if not len(known):
@@ -164,8 +164,8 @@ class _Files:
         values = np.concatenate(sets)
         found = own[np.minimum(np.searchsorted(own, values), len(own) - 1)] == values
         common = np.add.reduceat(found, np.cumsum([0, *map(len, sets[:-1])]), dtype=np.int64)
-        near = 100 * common >= PERCENT * (self.sizes[known] + self.sizes[i] - common)
-        return known[near], others[self.sizes[others] > MOST_CARRIED]
+        near, sure = (100 * n >= PERCENT * (self.sizes[known] + self.sizes[i] - n) for n in (common, common - 1))
+        return known[sure], np.concatenate([known[near & ~sure], others[self.sizes[others] > MOST_CARRIED]])
 
 
 def _closest(files: _Files) -> Iterator[tuple[int, int]]:

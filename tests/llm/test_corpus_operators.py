@@ -70,6 +70,15 @@ def test_similar_pairs_share_a_key():
     assert (1 - alike**n - n * alike**(n - 1) * (1 - alike)) ** near_duplicates.CHUNKS < 2e-7
 
 
+def test_a_pair_that_one_shingle_decides_hides_no_other_link():
+    sets = [range(20), [*range(18), 30, 31], [*range(19), 40]]  # the second may owe one common value to a collision
+    n = len(sets)
+    files = near_duplicates._Files(pa.table({
+        "key": [0] * n, "doc_id": [1, 2, 3], "n_shingles": [20] * n, "group": [1, 2, 2], "side": [0] * n, "index": [bytes(4 * near_duplicates.INDEX_SYMBOLS)] * n,
+        "more": [bytes(near_duplicates.FIRST_SYMBOLS + near_duplicates.LAST_SYMBOLS)] * n, "carried": [b"".join(x.to_bytes(4, "little") for x in own) for own in sets]}))
+    assert sorted(near_duplicates._across(files)) == [(1, 2), (1, 3)]
+
+
 def test_every_operator_takes_an_empty_table_and_odd_rows(spark, docs):
     tokens = os.environ["TOKENIZER_DIR"]
     model = quality_model.TextModel.fitted(quality_model.features(pa.array(["good text here", "### $$$"] * 5)), pa.array([1.0, 0.0] * 5).to_numpy())
