@@ -8,11 +8,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import interleave, main_text, personal_data, pieces, quality_model, quality_rules, token_counts
+from ledgerloom.llm import alignment, interleave, main_text, personal_data, pieces, quality_model, quality_rules, token_counts, token_files, whitening
 from ledgerloom.llm.decontaminate import leaked_items
 from ledgerloom.llm.frames import documents
 from ledgerloom.llm.language_model import scored_texts
 from ledgerloom.llm.near_duplicates import near_duplicate_groups
+from ledgerloom.workspace import fresh_dir
 
 
 def document_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,3 +75,21 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     pages = spark.read.parquet(f"{data_dir.rstrip('/')}/pages.parquet")
     return main_text.main_texts(pages, main_text.learned_scores(pages))
+
+
+def token_archive(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, folder: str | None = None) -> DataFrame:
+    """Writes the token ids of all documents to binary files and lists, from the
+    files, where each document's ids are and their checksum."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return token_files.read_back(token_files.written(documents(spark, data_dir), path, folder or fresh_dir(spark, "token-archive"), end_id=2))
+
+
+def token_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How a byte-level and a SentencePiece vocabulary line up on every document."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return alignment.aligned_documents(documents(spark, data_dir), os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first eight whitened components of every embedding."""
+    return whitening.whitened(spark.read.parquet(f"{data_dir.rstrip('/')}/embeddings.parquet"))
