@@ -34,7 +34,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.components import component_roots
@@ -268,8 +268,8 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     firsts = sketches.select("doc_id", "index").join(sets.select(F.col("first").alias("doc_id")).hint("merge"), "doc_id", "left_semi")
 
     keys = by_batch(firsts, _keys, "doc_id long, key long")
-    counts = keys.groupBy("key").agg(F.count("*").alias("filed")).filter("filed > 1")
-    filed = stored(_telling_keys(stored(keys.join(counts, "key"), "shared-keys")), "telling-keys")
+    shared = keys.withColumn("filed", F.count("*").over(Window.partitionBy("key"))).filter("filed > 1")
+    filed = stored(_telling_keys(stored(shared, "shared-keys")), "telling-keys")
 
     # Texts that share a key are read once more; all later steps read their sets.
     # The ids are stored first, so that Spark knows their size when it plans the

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 
 from ledgerloom.llm.words import BLOCK_BYTES, WHITE_SPACE, Numbering, parts_of, runs, words_of
 
-MOST_PARTS = 1_000_000
+MOST_PARTS = 500_000
 
 #: White space beyond ASCII, which some tokenizers take together with the spaces around it.
 OTHER_SPACE = "[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
@@ -35,8 +35,16 @@ def sections(text: str, most: int = BLOCK_BYTES) -> Iterator[str]:
         at = to
 
 
+def _with_tail(values: np.ndarray, at: int, tail: np.ndarray) -> np.ndarray:
+    """Puts tail into an array from place `at` on; the array grows if it must."""
+    if at + len(tail) > len(values):
+        values = np.concatenate([values[:at], np.empty(at + len(tail), values.dtype)])
+    values[at:at + len(tail)] = tail
+    return values
+
+
 class PartEncoder:
-    """Encodes texts part by part, keeping the ids of up to MOST_PARTS parts by their hash.
+    """Encodes texts part by part, keeping the ids of the first MOST_PARTS parts by their hash.
 
     encode gives the ids of a list of strings. spaces are the bytes in front of
     which a text may be cut; texts that match `whole` are only cut at single
@@ -45,11 +53,8 @@ class PartEncoder:
 
     def __init__(self, encode: Callable[[list[str]], list[list[int]]], spaces: bytes = WHITE_SPACE, whole: str | None = None):
         self._encode, self._spaces, self._whole = encode, spaces, whole
-        self.forget()
-
-    def forget(self) -> None:
         self._known = Numbering(MOST_PARTS)
-        self._ids, self._starts, self._sizes = np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, np.int64)
+        self._ids, self._starts, self._sizes = np.empty(0, np.int32), np.zeros(1, np.int64), np.empty(0, np.int64)
 
     def _flat(self, strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = self._encode(strings)
@@ -61,19 +66,15 @@ class PartEncoder:
         keys = parts.hashes()
         which = self._known.find(keys)
         if (missing := np.flatnonzero(which < 0)).size:
-            new, where = np.unique(keys[missing], return_index=True)
-            strings = [parts.word(j).decode() for j in missing[where].tolist()]
-            if self._known.size + len(new) > MOST_PARTS:
-                if not self._known.size:
-                    ids, sizes = self._flat(texts.to_pylist())
-                    return ids, np.concatenate([[0], np.cumsum(sizes)])
-                self.forget()
-                return self._by_parts(texts)
-            ids, sizes = self._flat(strings)
-            self._known.add(new)
-            self._ids, self._sizes = np.concatenate([self._ids, ids]), np.concatenate([self._sizes, sizes])
-            self._starts = np.cumsum(self._sizes) - self._sizes
-            which[missing] = self._known.find(keys[missing])
+            new, where, number = np.unique(keys[missing], return_index=True, return_inverse=True)
+            ids, sizes = self._flat([parts.word(j).decode() for j in missing[where].tolist()])
+            # Frequent parts are met early. Once the table is full, new parts serve these texts only.
+            n = self._known.size
+            end = int(self._starts[n])
+            which[missing] = n + number
+            self._ids, self._sizes = _with_tail(self._ids, end, ids), _with_tail(self._sizes, n, sizes)
+            self._starts = _with_tail(self._starts, n + 1, end + np.cumsum(sizes))
+            self._known.add(new[:MOST_PARTS - n])
         sizes = self._sizes[which]
         return self._ids[runs(self._starts[which], sizes)], np.concatenate([[0], np.cumsum(sizes)])[parts.first]
 

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 SHINGLE_WORDS = 5
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 
 WHITE_SPACE = b" \t\n\v\f\r"
 _BASE = 0x9E3779B97F4A7C15
