@@ -136,11 +136,13 @@ def _cut_lineage(spark: SparkSession, df: DataFrame) -> DataFrame:
     return df
 
 
-def compose_mapping(mapping: DataFrame, spec: ReportSpec) -> DataFrame:
+def compose_mapping(mapping: DataFrame, spec: ReportSpec,
+                    mark_pnl: bool = False) -> DataFrame:
     """The report's account mapping, as a bag.
 
     The report's own rows unchanged; every row of the P&L report pointed at
-    the result leaf; and the two adjustment accounts at their leaves.
+    the result leaf; and the two adjustment accounts at their leaves. With
+    ``mark_pnl`` the column ``from_pnl`` tells the P&L report's rows.
     """
     own = mapping.filter(F.col("report_id") == F.lit(spec.report_id)) \
         .select("account_id", "report_id", "leaf_id")
@@ -155,7 +157,11 @@ def compose_mapping(mapping: DataFrame, spec: ReportSpec) -> DataFrame:
         StructType([StructField("account_id", LongType()),
                     StructField("report_id", LongType()),
                     StructField("leaf_id", LongType())]))
-    return own.unionByName(pnl).unionByName(extra)
+    if not mark_pnl:
+        return own.unionByName(pnl).unionByName(extra)
+    no = F.lit(False)
+    return (own.withColumn("from_pnl", no).unionByName(pnl.withColumn("from_pnl", F.lit(True)))
+            .unionByName(extra.withColumn("from_pnl", no)))
 
 
 def dimension_accounts(accounts: DataFrame) -> DataFrame:
@@ -170,7 +176,8 @@ def dimension_accounts(accounts: DataFrame) -> DataFrame:
         .unionByName(extra)
 
 
-def _presentation_frame(spark: SparkSession, spec: ReportSpec) -> DataFrame:
+def presentation_rows(spark: SparkSession, spec: ReportSpec) -> DataFrame:
+    """The report's rows without ledger accounts, in the dimension's shape."""
     fields = [StructField("account_id", LongType()),
               StructField("account_number", StringType()),
               StructField("account_label", StringType()),
@@ -180,19 +187,26 @@ def _presentation_frame(spark: SparkSession, spec: ReportSpec) -> DataFrame:
     return literal_rows(spark, list(spec.presentation_rows), StructType(fields))
 
 
+def classified_accounts(accounts: DataFrame, levels: DataFrame, mapping: DataFrame,
+                        spec: ReportSpec, mark_pnl: bool = False) -> DataFrame:
+    """The composed mapping with its accounts and complete leaves.
+
+    Rows failing either match drop. A repeated or double mapping gives
+    repeated rows.
+    """
+    leaves = flatten_hierarchy(levels, spec.report_id, spec.depth)
+    return (compose_mapping(mapping, spec, mark_pnl)
+            .join(dimension_accounts(accounts), "account_id", "inner")
+            .join(leaves, ["leaf_id", "report_id"], "inner"))
+
+
 def report_dimension(accounts: DataFrame, levels: DataFrame, mapping: DataFrame,
                      spec: ReportSpec) -> DataFrame:
     """Every mapped account with number, label, hierarchy path and orders.
 
-    The composed mapping meets the account list and the complete leaves;
-    rows failing either match drop. A repeated or double mapping gives
-    repeated rows. The report's presentation rows are appended.
+    The classified accounts, followed by the report's presentation rows.
     """
-    leaves = flatten_hierarchy(levels, spec.report_id, spec.depth)
-    maps = compose_mapping(mapping, spec)
-    accts = dimension_accounts(accounts)
-    joined = (maps.join(accts, "account_id", "inner")
-              .join(leaves, ["leaf_id", "report_id"], "inner"))
+    joined = classified_accounts(accounts, levels, mapping, spec)
     cols = [F.col("account_id"), F.col("account_number"),
             account_label(F.col("account_number"), F.col("account_name"))
             .alias("account_label"), F.col("account_name")]
@@ -200,7 +214,7 @@ def report_dimension(accounts: DataFrame, levels: DataFrame, mapping: DataFrame,
     cols += [F.col(n) for n in spec.order_names]
     dim = joined.select(*cols)
     if spec.presentation_rows:
-        dim = dim.unionByName(_presentation_frame(mapping.sparkSession, spec))
+        dim = dim.unionByName(presentation_rows(mapping.sparkSession, spec))
     return dim
 
 

@@ -104,6 +104,31 @@ def account_type_counts(resolved: DataFrame, accounts: DataFrame) -> DataFrame:
             .orderBy(F.desc("count"), "account_type"))
 
 
+def sheet_against_dimension(sheet: DataFrame, catalog: DataFrame,
+                            dimension: DataFrame) -> DataFrame:
+    """Sheet rows whose native headings differ from the dimension's path.
+
+    Each sheet row is compared with every distinct path that the dimension
+    holds for its accounts, as exact text; a missing heading differs from
+    every name. An account with two paths therefore always shows up. Rows
+    without a catalog account, or whose account the dimension lacks, have
+    nothing to compare with.
+    """
+    ids = catalog.select("account_number", "account_id")
+    paths = (dimension.filter(F.col("account_id").isNotNull())
+             .select("account_id", "l1", "l2", "l3").distinct())
+    native = ["native_l1", "native_l2", "native_l3"]
+    rows = (with_account_numbers(sheet).select("source_id", "row_no", "account_label",
+                                               "account_number", *native)
+            .join(bounded_broadcast(ids), "account_number")
+            .join(bounded_broadcast(paths), "account_id"))
+    same = F.lit(True)
+    for mine, theirs in zip(native, ["l1", "l2", "l3"]):
+        same = same & F.col(mine).eqNullSafe(F.col(theirs))
+    return rows.filter(~same).select("source_id", "row_no", "account_label", "account_id",
+                                     *native, "l1", "l2", "l3")
+
+
 def first_rows(sheet: DataFrame, n: int = 3) -> DataFrame:
     """The ``n`` rows with the smallest row numbers."""
     return sheet.orderBy("row_no").limit(n)

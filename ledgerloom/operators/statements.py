@@ -18,7 +18,9 @@ from pyspark.sql.window import Window
 from ledgerloom.functions.labels import ordinal_label
 from ledgerloom.functions.periods import presentation_sign, year_month
 from ledgerloom.schemas import MONEY
-from ledgerloom.spec import ASSET_HEADING, CREDIT_HEADINGS, ReportSpec
+from ledgerloom.spec import (
+    ASSET_HEADING, BALANCE_DIFFERENCE, CREDIT_HEADINGS, CREDIT_TOTAL, PRIOR_RESULTS, ReportSpec,
+)
 from ledgerloom.workspace import bounded_broadcast
 
 
@@ -239,3 +241,53 @@ def prior_year_carry(detail: DataFrame, mapping: DataFrame, as_of: int,
     return totals.select(F.lit(as_of).cast("int").alias("as_of"),
                          F.col("carry").cast(MONEY).alias("carry"),
                          F.col("current").cast(MONEY).alias("current"))
+
+
+def classified_balance_sheet(fact: DataFrame, classes: DataFrame, presentation: DataFrame,
+                             as_of: int) -> DataFrame:
+    """Every heading of the three-level balance sheet with its subtotal at ``as_of``.
+
+    ``classes`` holds the classified accounts (``from_pnl`` marks those that
+    come from the P&L report) and ``presentation`` the report's rows without
+    accounts. The result of the years before the cut-off's year, which P&L
+    accounts still carry, moves to the line of prior years' results. Amounts
+    of liabilities and equity are shown positive. Two closing rows give
+    liabilities plus equity, and the assets less those.
+
+    The fact is summed per path before anything else; the subtotals of all
+    levels then come from one pass over those few rows, with the headings
+    themselves as rows of 0, so that a heading without movements is shown.
+    A heading's place is the first among the rows beneath it.
+    """
+    names = ["l1", "l2", "l3"]
+    orders = [f"order_{n}" for n in names]
+    classes = classes.filter(F.col("account_id").isNotNull())
+    carried = F.col("from_pnl") & (F.year("period_start") < F.lit(as_of // 100))
+    summed = (fact.filter(year_month(F.col("period_start")) <= F.lit(as_of))
+              .join(bounded_broadcast(classes.select("account_id", "from_pnl", *names)), "account_id")
+              .select("net", *[F.when(carried, F.lit(to)).otherwise(F.col(n)).alias(n)
+                               for n, to in zip(names, PRIOR_RESULTS)])
+              .groupBy(*names).agg(F.coalesce(F.sum("net"), _zero()).alias("net"))
+              .withColumn("net", presentation_sign(F.col("l1"), F.col("net"), CREDIT_HEADINGS)))
+    credit = F.col("l1").isin(*CREDIT_HEADINGS)
+    none = F.lit(None).cast("string")
+    closing = [summed.filter(rows).select(F.lit(name).alias("l1"), none.alias("l2"), none.alias("l3"), amount.alias("net"))
+               for name, rows, amount in [
+                   (CREDIT_TOTAL, credit, F.col("net")),
+                   (BALANCE_DIFFERENCE, credit | (F.col("l1") == ASSET_HEADING),
+                    F.when(credit, -F.col("net")).otherwise(F.col("net")))]]
+    headings = classes.select(*names, *orders).unionByName(presentation.select(*names, *orders))
+    rows = headings.withColumn("net", _zero())
+    for part in (summed, *closing):
+        rows = rows.unionByName(part, allowMissingColumns=True)
+    # The smallest order beneath a heading counts, at every level further down.
+    above = [Window.partitionBy(*names[:i + 1]) for i in range(3)]
+    rows = rows.select("net", *names, *[F.min(o).over(w).alias(o) for o, w in zip(orders, above)])
+    sheet = (rows.groupingSets([["l1"], ["l1", "l2"], ["l1", "l2", "l3"]], *names)
+             .agg((F.lit(3) - F.bit_count(F.grouping_id())).cast("int").alias("level"),
+                  *[F.min(o).alias(o) for o in orders], F.sum("net").cast(MONEY).alias("balance")))
+    # The closing rows have no headings below the first level.
+    shown = (F.col("level") == 1) | (F.col("l2").isNotNull() & ((F.col("level") == 2) | F.col("l3").isNotNull()))
+    return sheet.filter(shown).select(
+        "level", *names,
+        *[F.when(F.col("level") > i, F.col(o)).alias(o) for i, o in enumerate(orders)], "balance")

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators import hierarchy as H
 from ledgerloom.operators import mapping as M
+from ledgerloom.plans.accounts import ACCOUNT_CATALOG_SQL
+from ledgerloom.sources.grid import scan_grid_range
 from ledgerloom.sources.tables import Tables
 from ledgerloom.spec import REPORT_2, REPORT_4, ReportSpec, spec_for
 
@@ -74,6 +76,16 @@ def accounts_mapped_twice(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.accounts_mapped_twice(dims)
 
 
+def mapping_sheet_vs_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the chart-wide mapping tabs whose native headings differ from the dimension."""
+    t = Tables(spark, data_dir)
+    sheet = scan_grid_range(t.native_mapping_sheet, M.MAPPING_COLUMNS, M.MAPPING_FIRST_ROW,
+                            keep_source=True)
+    return M.sheet_against_dimension(
+        sheet, M.account_catalog(t.gl_accounts),
+        H.classified_accounts(t.gl_accounts, t.report_levels, t.report_mapping, REPORT_2))
+
+
 def flatten_hierarchy_sql(report_id: int, depth: int) -> str:
     """SQL for the complete leaves of one report at a fixed depth."""
     joins = [f"from n l{depth}"]
@@ -241,3 +253,19 @@ select report_id, account_id, count(*) as rows,
   list_sort(list(distinct leaf) filter (where leaf is not null)) as leaves
 from d group by report_id, account_id having count(*) > 1
 """
+
+MAPPING_SHEET_VS_DIMENSION_SQL = rf"""
+with s as (
+  select source_id, row_no, cells[1] as account_label, cells[3] as native_l1,
+    cells[4] as native_l2, cells[5] as native_l3,
+    regexp_replace(split_part(cells[1], '-', 1),
+                   '^[\t\n\x{{0B}}\f\r\x{{85}}\p{{Z}}]+|[\t\n\x{{0B}}\f\r\x{{85}}\p{{Z}}]+$', '', 'g') as number
+  from native_mapping_sheet where row_no > 4
+),
+p as (select distinct account_id, l1, l2, l3 from ({REPORT_DIMENSION_PLAIN_SQL}))
+select s.source_id, s.row_no, s.account_label, c.account_id, s.native_l1, s.native_l2,
+  s.native_l3, p.l1, p.l2, p.l3
+from s join ({ACCOUNT_CATALOG_SQL}) c on c.account_number = s.number
+join p on p.account_id = c.account_id
+where (s.native_l1, s.native_l2, s.native_l3) is distinct from (p.l1, p.l2, p.l3)
+"""

@@ -8,14 +8,14 @@ from ledgerloom.operators import hierarchy as H
 from ledgerloom.operators import statements as ST
 from ledgerloom.plans.accounts import RESOLVE_FLAT_MAPPING_SQL, resolve_flat_mapping
 from ledgerloom.plans.hierarchies import (
-    REPORT_DIMENSION_4_SQL, build_dimension, flatten_hierarchy_sql,
+    REPORT_DIMENSION_4_SQL, REPORT_DIMENSION_SQL, build_dimension, flatten_hierarchy_sql,
 )
 from ledgerloom.plans.ledger import (
     LEDGER_MOVEMENTS_SQL, NET_BY_ACCOUNT_MONTH_SQL, SUBSIDIARY,
     ledger_movements, net_by_account_month,
 )
 from ledgerloom.sources.tables import Tables
-from ledgerloom.spec import AS_OF, REPORT_4
+from ledgerloom.spec import AS_OF, REPORT_2, REPORT_4
 
 
 def adjustments_as_movements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,6 +93,15 @@ def prior_year_carry(spark: SparkSession, data_dir: str, as_of: int = AS_OF) ->
                                REPORT_4.pnl_report_id)
 
 
+def classified_balance_sheet(spark: SparkSession, data_dir: str, as_of: int = AS_OF) -> DataFrame:
+    """The finished balance sheet at a cut-off: all headings with subtotals and closing rows."""
+    t = Tables(spark, data_dir)
+    classes = H.classified_accounts(t.gl_accounts, t.report_levels, t.report_mapping, REPORT_2,
+                                    mark_pnl=True)
+    return ST.classified_balance_sheet(ledger_with_adjustments(spark, data_dir), classes,
+                                       H.presentation_rows(spark, REPORT_2), as_of)
+
+
 ADJUSTMENTS_AS_MOVEMENTS_SQL = """
 select account_id, period_start, cast(round(amount, 2) as decimal(19,2)) as net
 from stored_adjustments
@@ -223,3 +232,54 @@ select cast({AS_OF} as integer) as as_of,
        as decimal(19,2)) as current
 from d
 """
+
+CLASSIFIED_BALANCE_SHEET_SQL = f"""
+with f as (select * from ({LEDGER_WITH_ADJUSTMENTS_SQL})
+           where year(period_start) * 100 + month(period_start) <= {AS_OF}),
+v as ({flatten_hierarchy_sql(REPORT_2.report_id, REPORT_2.depth)}),
+known as (select account_id from gl_accounts union all select unnest([276000, 276001])),
+maps as (
+  select account_id, leaf_id, false as pnl from report_mapping where report_id = 2
+  union all select account_id, 129, true from report_mapping where report_id = 3
+  union all select 276000, 95, false
+  union all select 276001, 93, false
+),
+hits as (
+  select f.net, v.l1, v.l2, v.l3, m.pnl and year(f.period_start) < {AS_OF // 100} as old
+  from f join maps m on f.account_id = m.account_id
+  join known k on k.account_id = m.account_id join v on v.leaf_id = m.leaf_id
+),
+moved as (
+  select case when old then 'Capital Contable' else l1 end as l1,
+         case when old then 'Resultados Acumulados' else l2 end as l2,
+         case when old then 'Resultados Acumulados' else l3 end as l3, net
+  from hits
+),
+paths as (
+  select l1, l2, l3,
+    coalesce(sum(case when l1 in ('Pasivos', 'Capital Contable') then -net else net end), 0) as net
+  from moved group by l1, l2, l3
+),
+d as ({REPORT_DIMENSION_SQL}),
+heads as (
+  select 1 as level, l1, null as l2, null as l3, min(order_l1) as o1, null as o2, null as o3
+  from d group by l1
+  union all
+  select 2, l1, l2, null, (select min(order_l1) from d e where e.l1 = d.l1), min(order_l2), null
+  from d where l2 is not null group by l1, l2
+  union all
+  select 3, l1, l2, l3, (select min(order_l1) from d e where e.l1 = d.l1),
+    (select min(order_l2) from d e where e.l1 = d.l1 and e.l2 = d.l2), min(order_l3)
+  from d where l3 is not null group by l1, l2, l3
+),
+t as (select coalesce(sum(net) filter (where l1 = 'Activos'), 0) as assets,
+             coalesce(sum(net) filter (where l1 in ('Pasivos', 'Capital Contable')), 0) as credit
+      from paths)
+select cast(level as integer) as level, l1, cast(l2 as varchar) as l2, cast(l3 as varchar) as l3,
+  cast(o1 as integer) as order_l1, cast(o2 as integer) as order_l2, cast(o3 as integer) as order_l3,
+  cast(case l1 when 'Pasivo+Capital' then (select credit from t)
+               when 'Diferencia de Balance' then (select assets - credit from t)
+       else coalesce((select sum(net) from paths p where p.l1 = h.l1 and (level < 2 or p.l2 = h.l2)
+                      and (level < 3 or p.l3 = h.l3)), 0) end as decimal(19,2)) as balance
+from heads h
+"""

@@ -45,6 +45,9 @@ TABLES: dict[str, StructType] = {
     "mapping_sheet": _schema(
         ("source_id", StringType()), ("row_no", LongType()),
         ("cells", ArrayType(StringType(), True))),
+    "native_mapping_sheet": _schema(
+        ("source_id", StringType()), ("row_no", LongType()),
+        ("cells", ArrayType(StringType(), True))),
     "schedule_sheet": _schema(
         ("source_id", StringType()), ("row_no", LongType()),
         ("cells", ArrayType(StringType(), True))),

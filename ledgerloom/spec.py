@@ -15,6 +15,14 @@ CREDIT_HEADINGS = ("Pasivos", "Capital Contable")
 # Heading that holds the assets side of the balance.
 ASSET_HEADING = "Activos"
 
+# Where the balance sheet shows the results of the years before the cut-off's.
+PRIOR_RESULTS = ("Capital Contable", "Resultados Acumulados", "Resultados Acumulados")
+
+# Closing rows of the balance sheet: liabilities plus equity, and what the
+# assets differ from them by.
+CREDIT_TOTAL = "Pasivo+Capital"
+BALANCE_DIFFERENCE = "Diferencia de Balance"
+
 # Default cut-off month of the statements and the trial balance, as yyyymm.
 AS_OF = 202606
 
@@ -69,12 +77,10 @@ class ReportSpec:
 # account_name, l1, l2, l3, order_l1, order_l2, order_l3.
 PRESENTATION_ROWS_3 = (
     (99989, None, "Traspaso Resultados Ejercicios Anteriores",
-     "Traspaso Resultados Ejercicios Anteriores", "Capital Contable",
-     "Resultados Acumulados", "Resultados Acumulados", 3, 7, 37),
-    (99990, None, None, "Pasivo+Capital", "Pasivo+Capital", None, None,
-     98, 998, 9998),
-    (99991, None, None, "Diferencia de Balance", "Diferencia de Balance",
-     None, None, 99, 999, 9999),
+     "Traspaso Resultados Ejercicios Anteriores", *PRIOR_RESULTS, 3, 7, 37),
+    (99990, None, None, CREDIT_TOTAL, CREDIT_TOTAL, None, None, 98, 998, 9998),
+    (99991, None, None, BALANCE_DIFFERENCE, BALANCE_DIFFERENCE, None, None,
+     99, 999, 9999),
 )
 
 # The 3-level balance sheet (report 2) and the 4-level one (report 4).
