@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 from ledgerloom.spec import CREDIT_HEADINGS
 
 
+# Years, before and after year 0, up to which there are dates.
+LAST_DATED_YEAR = 5_000_000
+
+
 def first_of_month(year: Column, month: Column) -> Column:
-    """First day of the given month."""
-    return F.make_date(year, month, F.lit(1))
+    """First day of the given month; NULL in a year too remote for a date."""
+    return F.when(F.abs(year) <= LAST_DATED_YEAR, F.make_date(year, month, F.lit(1)))
 
 
 def year_month(d: Column) -> Column:

@@ -23,11 +23,13 @@ Memo text (up to tens of kilobytes) is read only where a job returns it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.periods import year_month
-from ledgerloom.schemas import MONEY
+from ledgerloom.schemas import LEDGER, MONEY
 from ledgerloom.workspace import bounded_broadcast
 
 LINE_KEY = ["txn_id", "line_id"]
@@ -70,16 +72,17 @@ def distinct_lines(lines: DataFrame, subsidiary_id: int | None = None,
 
 
 def posted_headers(transactions: DataFrame, periods: DataFrame,
-                   known_at: str | None = None) -> DataFrame:
+                   known_at: str | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """Posted headers with their posting period's name and start.
 
-    ``known_at`` keeps only headers entered (``created_at``) by then.
+    ``known_at`` keeps only headers entered (``created_at``) by then;
+    ``keep`` names further header columns to return.
     """
     hdr = transactions.filter(F.col("posting") == "T")
     if known_at is not None:
         hdr = hdr.filter(F.col("created_at") <= F.lit(known_at).cast("timestamp_ntz"))
     per = periods.select("period_id", "period_name", "period_start")
-    return (hdr.select("txn_id", "period_id")
+    return (hdr.select("txn_id", "period_id", *keep)
             .join(bounded_broadcast(per), "period_id", "left"))
 
 
@@ -136,6 +139,36 @@ def ledger_movements(lines: DataFrame, transactions: DataFrame,
             .agg(F.sum("amount").cast(MONEY).alias("net")))
 
 
+def joined_ledger(lines: DataFrame, transactions: DataFrame, amounts: DataFrame,
+                  periods: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Every ledger line once, with its header, period, account and summed amount.
+
+    Lines of every subsidiary stay, posted or not, with or without header;
+    what a line's ids don't lead to is NULL. ``amount`` is NULL when the line
+    has no amount row or only NULL ones. Stored once, these rows serve every
+    report over ledger lines without a join of the large tables.
+    """
+    per_line = amounts.groupBy(*LINE_KEY).agg(F.sum("amount").alias("amount"))
+    numbers = accounts.select("account_id", "account_number", "account_type")
+    return (distinct_lines(lines, keep_memo=True)
+            .join(shuffled(per_line), LINE_KEY, "left")
+            .join(shuffled(transactions), "txn_id", "left")
+            .join(bounded_broadcast(periods), "period_id", "left")
+            .join(bounded_broadcast(numbers), "account_id", "left")
+            .select(*[F.col(f.name).cast(f.dataType) for f in LEDGER.fields]))
+
+
+def posted_lines(ledger: DataFrame, subsidiary_id: int = 2) -> DataFrame:
+    """The posted lines of one subsidiary in a stored ledger."""
+    return ledger.filter((F.col("posting") == "T") & (F.col("subsidiary_id") == F.lit(subsidiary_id)))
+
+
+def stored_ledger_movements(ledger: DataFrame, subsidiary_id: int = 2) -> DataFrame:
+    """``ledger_movements`` from a stored ledger: one scan and one small shuffle."""
+    return (posted_lines(ledger, subsidiary_id).groupBy("account_id", "period_start")
+            .agg(F.sum("amount").cast(MONEY).alias("net")))
+
+
 def trial_balance(lines: DataFrame, transactions: DataFrame, amounts: DataFrame,
                   periods: DataFrame, accounts: DataFrame, as_of: int,
                   subsidiary_id: int | None = None) -> DataFrame:

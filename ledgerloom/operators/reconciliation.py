@@ -43,19 +43,21 @@ def unbalanced_transactions(lines: DataFrame, transactions: DataFrame,
 
 def account_ledger_book(lines: DataFrame, transactions: DataFrame, amounts: DataFrame,
                         periods: DataFrame, subsidiary_id: int) -> DataFrame:
-    """Every posted line in date order with its account's running balance.
+    """Every posted line of one subsidiary with its account's running balance."""
+    per_line = amounts.groupBy(*LINE_KEY).agg(F.sum("amount").alias("amount"))
+    headers = posted_headers(transactions, periods, keep=("tran_date", "tran_type", "tran_number"))
+    return ledger_book(distinct_lines(lines, subsidiary_id, keep_memo=True)
+                       .join(shuffled(per_line), LINE_KEY, "left")
+                       .join(shuffled(headers), "txn_id", "inner"))
+
+
+def ledger_book(rows: DataFrame) -> DataFrame:
+    """Posted lines, joined or stored, in date order with a running balance per account.
 
     The balance runs within one account and day; what the account held before
     that day comes from its daily totals. A busy account is thus spread over
     many tasks instead of being sorted in one.
     """
-    per_line = amounts.groupBy(*LINE_KEY).agg(F.sum("amount").alias("amount"))
-    headers = (posted_headers(transactions, periods).select("txn_id", "period_start")
-               .join(shuffled(transactions.select("txn_id", "tran_date", "tran_type", "tran_number")),
-                     "txn_id"))
-    rows = (distinct_lines(lines, subsidiary_id, keep_memo=True)
-            .join(shuffled(per_line), LINE_KEY, "left")
-            .join(shuffled(headers), "txn_id", "inner"))
     day = ["account_id", "period_start", "tran_date"]
     before = (Window.partitionBy("account_id")
               .orderBy(F.col("period_start").asc_nulls_last(), "tran_date")

@@ -25,10 +25,6 @@ from ledgerloom.workspace import bounded_broadcast
 BUCKET = ["series", "year", "month"]
 ROW_ORDER = ["source_id", "row_no"]
 
-# The years, before and after year 0, that dates can hold in every system
-# that reads the tables.
-LAST_YEAR = 200_000
-
 
 def _matched(rows: DataFrame, side: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Joins a small side on ``keys``; rows without a series are one series."""
@@ -46,7 +42,7 @@ def _fault(year_txt: Column, month_txt: Column, cum_txt: Column,
     blank = _blank
     return (F.when(blank(year_txt), F.lit("year missing"))
             .when(~whole_text(year_txt), F.lit("year not a whole number"))
-            .when(year.isNull() | (F.abs(year) > LAST_YEAR), F.lit("year out of range"))
+            .when(year.isNull(), F.lit("year out of range"))
             .when(blank(month_txt), F.lit("month missing"))
             .when(~whole_text(month_txt), F.lit("month not a whole number"))
             .when(month.isNull() | (month < 1) | (month > 12),

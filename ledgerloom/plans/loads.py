@@ -17,13 +17,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
+from ledgerloom.functions.periods import year_month
 from ledgerloom.operators import ledger as L
 from ledgerloom.operators import schedule as S
+from ledgerloom.operators import statements as ST
+from ledgerloom.operators.reconciliation import ledger_book
+from ledgerloom.plans.accounts import resolve_flat_mapping
 from ledgerloom.plans.hierarchies import report_dimension, report_dimension_4
 from ledgerloom.plans.ledger import LEDGER_MOVEMENTS_SQL, SUBSIDIARY, ledger_movements
 from ledgerloom.plans.schedules import ADJUSTMENT_POSTINGS_SQL, POST_DOUBLE_ENTRY_SQL
-from ledgerloom.plans.statements import AS_OF, balance_summary, statement_detail
-from ledgerloom.schemas import ADJUSTMENTS, TABLES
+from ledgerloom.schemas import ADJUSTMENTS, LEDGER, TABLES
+from ledgerloom.spec import AS_OF, REPORT_4
 from ledgerloom.sinks import loads as W
 from ledgerloom.sinks.published import publish, publish_all, read_current
 from ledgerloom.sources.tables import Tables, read_table
@@ -96,12 +100,59 @@ def changed_period_starts(transactions: DataFrame, periods: DataFrame,
             .select("period_start").distinct())
 
 
+def headers_of_months(transactions: DataFrame, periods: DataFrame,
+                      starts: DataFrame) -> DataFrame:
+    """Headers whose posting period starts in the same month as one of the given days.
+
+    Headers without a period, or with an unknown one, belong to the NULL start.
+    """
+    period = periods.select(F.col("period_id").alias("_id"), year_month(F.col("period_start")).alias("_month"))
+    wanted = starts.select(year_month(F.col("period_start")).alias("_wanted")).distinct()
+    # One row per accounting period and per month: bounded, however large the ledger.
+    dated = transactions.join(F.broadcast(period), F.col("period_id") == F.col("_id"), "left")
+    return (dated.join(F.broadcast(wanted), F.col("_month").eqNullSafe(F.col("_wanted")), "left_semi")
+            .select(*transactions.columns))
+
+
+def store_ledger(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Stores every ledger line with its header, period, account and amount.
+
+    Reports then read finished lines instead of joining the three large tables
+    (see ``stored_ledger_movements`` and ``stored_ledger_book``). Rows are
+    sorted by subsidiary and period within each file, so a report skips most of
+    what it doesn't need. The table is replaced in one step; if the load fails
+    it stays as it was.
+    """
+    target = _target(spark, target, "ledger_lines")
+    t = Tables(spark, data_dir)
+    rows = L.joined_ledger(t.gl_lines, t.gl_transactions, t.gl_amounts, t.gl_periods, t.gl_accounts)
+    publish(rows.sortWithinPartitions("subsidiary_id", "period_start"), target, allow_empty=True)
+    return read_current(spark, target, LEDGER)
+
+
+def stored_ledger_movements(spark: SparkSession, target: str,
+                            subsidiary_id: int = SUBSIDIARY) -> DataFrame:
+    """Ledger movements from the table that ``store_ledger`` left at ``target``."""
+    return L.stored_ledger_movements(read_current(spark, target, LEDGER), subsidiary_id)
+
+
+def stored_ledger_book(spark: SparkSession, target: str,
+                       subsidiary_id: int = SUBSIDIARY) -> DataFrame:
+    """The ledger book from the table that ``store_ledger`` left at ``target``."""
+    return ledger_book(L.posted_lines(read_current(spark, target, LEDGER), subsidiary_id))
+
+
 def upsert_movements_for_periods(spark: SparkSession, data_dir: str, target: str,
                                  since: str, subsidiary_id: int = SUBSIDIARY) -> DataFrame:
-    """Refreshes the stored movements of the months touched since ``since``."""
+    """Refreshes the stored movements of the months touched since ``since``.
+
+    Only headers of those months' periods meet the ledger's lines, and only
+    those months' files are written.
+    """
     t = Tables(spark, data_dir)
-    now = ledger_movements(spark, data_dir, subsidiary_id)
     changed = changed_period_starts(t.gl_transactions, t.gl_periods, since)
+    headers = headers_of_months(t.gl_transactions, t.gl_periods, changed)
+    now = L.ledger_movements(t.gl_lines, headers, t.gl_amounts, t.gl_periods, subsidiary_id)
     W.upsert_movements_for_periods(spark, target, now, changed)
     return W.read_movements_table(spark, target)
 
@@ -118,13 +169,29 @@ def refresh_dimensions(spark: SparkSession, data_dir: str, target3: str | None =
 
 def export_statement_reports(spark: SparkSession, data_dir: str,
                              out_root: str | None = None, as_of: int = AS_OF,
+                             movements: DataFrame | None = None,
                              adjustments: DataFrame | None = None,
+                             dimension: DataFrame | None = None,
                              fmt: str = "csv") -> DataFrame:
-    """Writes the balance summary and the statement detail for review."""
+    """Writes the balance summary and the statement detail for review.
+
+    ``movements``, ``adjustments`` and ``dimension`` take the place of what
+    the extract gives, e.g. the tables that a close has just stored; the
+    ledger isn't joined again then.
+    """
     out_root = _target(spark, out_root, "reports")
-    staged = W.export_reports(balance_summary(spark, data_dir, as_of),
-                              statement_detail(spark, data_dir, adjustments=adjustments),
-                              out_root, fmt)
+    if movements is None:
+        movements = ledger_movements(spark, data_dir)
+    if adjustments is None:
+        adjustments = Tables(spark, data_dir).stored_adjustments
+    if dimension is None:
+        dimension = report_dimension_4(spark, data_dir)
+    by_month = movements.select("account_id", "net", F.year("period_start").alias("year"),
+                                F.month("period_start").alias("month"))
+    fact = ST.ledger_with_adjustments(movements, ST.adjustments_as_movements(adjustments))
+    staged = W.export_reports(
+        ST.balance_summary(by_month, resolve_flat_mapping(spark, data_dir), as_of),
+        ST.statement_detail(fact, dimension, REPORT_4), out_root, fmt)
     return W.written_counts(spark, staged)
 
 
@@ -215,9 +282,11 @@ def monthly_close_run(spark: SparkSession, data_dir: str, root: str, as_of: int
         return steps.rows_of(f"{root}/movements")
 
     def reports() -> int:
-        loaded = read_current(spark, f"{root}/adjustments", ADJUSTMENTS)
-        counts = export_statement_reports(spark, data_dir, f"{root}/reports", as_of,
-                                          adjustments=loaded)
+        counts = export_statement_reports(
+            spark, data_dir, f"{root}/reports", as_of,
+            movements=W.read_movements_table(spark, f"{root}/movements"),
+            adjustments=read_current(spark, f"{root}/adjustments", ADJUSTMENTS),
+            dimension=read_current(spark, f"{root}/dimension_4"))
         return int(counts.agg(F.sum("rows")).first()[0])
 
     work = dict(zip(CLOSE_STEPS, [adjustments, dimensions, movements, reports]))
@@ -240,6 +309,18 @@ union all
 select * from ({ADJUSTMENT_POSTINGS_SQL})
 """
 
+STORE_LEDGER_SQL = """
+with l as (select distinct * from gl_lines),
+a as (select txn_id, line_id, sum(amount) as amount from gl_amounts group by txn_id, line_id)
+select l.txn_id, l.line_id, l.account_id, c.account_number, c.account_type, l.subsidiary_id,
+  l.memo, t.posting, t.tran_type, t.tran_number, t.tran_date, t.created_at, t.period_id,
+  p.period_name, p.period_start, cast(a.amount as decimal(19,2)) as amount
+from l left join a on a.txn_id = l.txn_id and a.line_id = l.line_id
+left join gl_transactions t on t.txn_id = l.txn_id
+left join gl_periods p on p.period_id = t.period_id
+left join gl_accounts c on c.account_id = l.account_id
+"""
+
 INGEST_LEDGER_EXTRACT_SQL = """
 with l as (select distinct * from gl_lines)
 select l.*, (exists (select 1 from gl_transactions t where t.txn_id = l.txn_id)

@@ -115,7 +115,7 @@ with cells as (
 select *, case
   when y is null or y = '' then 'year missing'
   when not regexp_matches(y, '^[+-]?[0-9]+(\.0*)?$') then 'year not a whole number'
-  when year is null or abs(year) > 200000 then 'year out of range'
+  when year is null then 'year out of range'
   when m is null or m = '' then 'month missing'
   when not regexp_matches(m, '^[+-]?[0-9]+(\.0*)?$') then 'month not a whole number'
   when month is null or month < 1 or month > 12 then 'month outside 1-12'

@@ -69,6 +69,15 @@ ADJUSTMENTS = _schema(
 MOVEMENTS = _schema(
     ("account_id", LongType()), ("period_start", DateType()), ("net", MONEY))
 
+# The stored ledger: every line with its header, period, account and amount.
+LEDGER = _schema(
+    ("txn_id", LongType()), ("line_id", LongType()), ("account_id", LongType()),
+    ("account_number", StringType()), ("account_type", StringType()),
+    ("subsidiary_id", LongType()), ("memo", StringType()), ("posting", StringType()),
+    ("tran_type", StringType()), ("tran_number", StringType()), ("tran_date", DateType()),
+    ("created_at", TimestampNTZType()), ("period_id", LongType()),
+    ("period_name", StringType()), ("period_start", DateType()), ("amount", MONEY))
+
 # The stored movements table: the fact plus its yyyymm partition key.
 MOVEMENTS_BY_MONTH = _schema(
     ("account_id", LongType()), ("period_start", DateType()), ("net", MONEY),

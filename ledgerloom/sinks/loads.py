@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.periods import year_month
 from ledgerloom.schemas import ADJUSTMENTS, MONEY, MOVEMENTS_BY_MONTH
 from ledgerloom.sinks.published import (
-    Staged, commit, publish, publish_all, read_current, stage,
+    Staged, commit, publish, publish_all, read_current, replace_parts, stage,
 )
 
 
@@ -66,20 +66,16 @@ def read_movements_table(spark: SparkSession, target: str) -> DataFrame:
 def upsert_movements_for_periods(spark: SparkSession, target: str,
                                  movements_now: DataFrame,
                                  changed_starts: DataFrame) -> Staged:
-    """Replaces the rows of the changed months, keeping all other months.
+    """Replaces the rows of the changed months; files of other months stay as they are.
 
-    ``changed_starts`` lists period starts (NULL included) whose rows are
-    replaced by those of ``movements_now``; a key that no longer exists in
-    a changed month disappears. Months are matched NULL-safely.
+    ``changed_starts`` lists period starts (NULL included) and ``movements_now``
+    all current movements of those months; a key that no longer exists in a
+    changed month disappears.
     """
-    # At most one row per accounting period (plus NULL), whatever the size
-    # of the ledger, so shipping it to every executor is bounded.
-    months = changed_starts.select(F.col("period_start").alias("_p")).distinct()
-    stored = read_movements_table(spark, target)
-    hit = F.col("period_start").eqNullSafe(F.col("_p"))
-    kept = stored.join(F.broadcast(months), hit, "left_anti")
-    fresh = movements_with_month(movements_now).join(F.broadcast(months), hit, "left_semi")
-    return write_movements_table(kept.unionByName(fresh).drop("year_month"), target)
+    # At most one row per month, whatever the size of the ledger.
+    months = changed_starts.select(year_month(F.col("period_start")).alias("m")).distinct().collect()
+    gone = [f"year_month={'__HIVE_DEFAULT_PARTITION__' if r.m is None else r.m}" for r in months]
+    return replace_parts(movements_with_month(movements_now), target, "year_month", gone)
 
 
 def refresh_dimensions(dim3: DataFrame, dim4: DataFrame, target3: str,

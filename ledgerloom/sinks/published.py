@@ -11,6 +11,11 @@ operator of the storage.
 
 Layout: ``<root>/versions/<stamp>-<id>/`` holds the data files of one
 version, and ``<root>/versions/<stamp>-<id>/_COMMITTED`` marks it published.
+A table partitioned by a column may replace a few of its parts: the new version
+then holds only those, and its marker lists the folder of every part, so files
+of the others are neither read nor written. Earlier versions named there must
+be kept as long as the version is.
+
 Tables that change together share one marker: those of the others name the
 first table's, and count only once it exists.
 """
@@ -22,6 +27,7 @@ import time
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -69,6 +75,31 @@ def current_version(spark: SparkSession, root: str) -> str | None:
     return None
 
 
+def _parts(spark: SparkSession, version: str) -> dict[str, str]:
+    """The partition folders of a version: name -> the version that holds it."""
+    listed = read_marker(spark, f"{version}/{MARKER}")
+    if listed and "parts" in listed:
+        return listed["parts"]
+    path, fs = _jpath(spark, version)
+    return {s.getPath().getName(): version for s in fs.listStatus(path) if s.isDirectory()}
+
+
+def replace_parts(df: DataFrame, root: str, column: str, gone: Sequence[str]) -> Staged:
+    """Publishes new rows for some parts of a table partitioned by ``column``.
+
+    ``gone`` names the partition folders whose former rows are left out, such as
+    ``month=202401``. Parts that ``df`` has rows for are replaced as well; the
+    files of all others stay where they are.
+    """
+    spark = df.sparkSession
+    before = _parts(spark, current_version(spark, root))
+    staged = stage(df, root, partition_by=[column], allow_empty=True)
+    parts = {name: at for name, at in before.items() if name not in gone} | _parts(spark, staged.path)
+    write_marker(spark, f"{staged.path}/{MARKER}",
+                 {"rows": staged.rows, "committed_at": time.time(), "parts": parts})
+    return staged
+
+
 def read_current(spark: SparkSession, root: str, schema: StructType | None = None,
                  fmt: str = "parquet") -> DataFrame:
     """The rows of the newest committed version of a published table."""
@@ -80,7 +111,13 @@ def read_current(spark: SparkSession, root: str, schema: StructType | None = Non
         reader = reader.schema(schema)
     if fmt == "csv":
         reader = reader.option("header", True)
-    return reader.load(path)
+    parts = (read_marker(spark, f"{path}/{MARKER}") or {}).get("parts")
+    if not parts:
+        return reader.load(path)
+    # One scan per version that still holds parts, each with its partition column.
+    scans = [reader.option("basePath", version).load([f"{version}/{name}" for name, at in parts.items() if at == version])
+             for version in sorted(set(parts.values()))]
+    return reduce(DataFrame.unionByName, scans)
 
 
 def stage(df: DataFrame, root: str, partition_by: Sequence[str] = (),

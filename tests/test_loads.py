@@ -12,11 +12,13 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
-from extract_checks import extract
-from ledgerloom.plans import loads
+from extract_checks import bag, extract
+from ledgerloom.functions.periods import year_month
+from ledgerloom.plans import ledger, loads, reconciliation, statements
 from ledgerloom.schemas import ADJUSTMENTS
 from ledgerloom.sinks import loads as W
-from ledgerloom.sinks.published import EmptyLoad, publish, read_current
+from ledgerloom.sinks.published import EmptyLoad, current_version, publish, read_current
+from ledgerloom.sources.tables import Tables
 
 
 def _folder() -> str:
@@ -96,6 +98,53 @@ def test_movements_upsert_equals_a_full_rewrite(spark):
     assert again.count() == full.count()
 
 
+def test_upsert_leaves_files_of_other_months_alone(spark):
+    data, target = extract("odd"), f"{_folder()}/movements"
+    loads.write_movements_table(spark, data, target)
+    first = current_version(spark, target)
+    created = spark.read.parquet(f"{data}/gl_transactions.parquet").select(F.max("created_at")).first()[0]
+    since = str(created - dt.timedelta(days=2))
+    merged = loads.upsert_movements_for_periods(spark, data, target, since)
+    t = Tables(spark, data)
+    changed = loads.changed_period_starts(t.gl_transactions, t.gl_periods, since)
+    months = {r[0] for r in changed.select(year_month(F.col("period_start"))).distinct().collect()}
+    by_version = merged.select(F.input_file_name().contains(first).alias("old"), "year_month").distinct().collect()
+    assert months and {r.year_month for r in by_version if not r.old} <= months
+    assert not {r.year_month for r in by_version if r.old} & months
+    full = loads.write_movements_table(spark, data, f"{_folder()}/movements")
+    assert bag(merged.collect()) == bag(full.collect())
+
+
+def test_upsert_joins_only_headers_of_changed_months(spark):
+    t = Tables(spark, extract("odd"))
+    changed = loads.changed_period_starts(t.gl_transactions, t.gl_periods, "2026-01-01 00:00:00")
+    headers = loads.headers_of_months(t.gl_transactions, t.gl_periods, changed)
+    starts = headers.join(t.gl_periods, "period_id", "left").select("period_start").distinct()
+    assert 0 < headers.count() < t.gl_transactions.count()
+    assert {r[0] for r in starts.collect()} == {r[0] for r in changed.collect()}
+
+
+def test_reports_from_the_stored_ledger(spark):
+    data, target = extract("odd"), f"{_folder()}/ledger"
+    loads.store_ledger(spark, data, target)
+    movements = loads.stored_ledger_movements(spark, target)
+    assert bag(movements.collect()) == bag(ledger.ledger_movements(spark, data).collect())
+    assert "Join" not in movements._jdf.queryExecution().executedPlan().toString()
+    assert bag(loads.stored_ledger_book(spark, target).collect()) == bag(reconciliation.account_ledger_book(spark, data).collect())
+    with pytest.raises(Exception):
+        loads.store_ledger(spark, f"{data}/missing", target)
+    assert loads.stored_ledger_movements(spark, target).count() == movements.count()
+
+
+def test_exported_reports_equal_the_statements(spark):
+    data, root = extract("odd"), _folder()
+    stored = loads.write_movements_table(spark, data, f"{root}/movements")
+    loads.export_statement_reports(spark, data, f"{root}/reports", movements=stored, fmt="parquet")
+    for name, job in (("summary", statements.balance_summary), ("detail", statements.statement_detail)):
+        rows = read_current(spark, f"{root}/reports/{name}").collect()
+        assert rows and bag(rows) == bag(job(spark, data).collect())
+
+
 def test_close_run_resumes_after_a_failure_and_starts_anew_after_success(spark, monkeypatch):
     data, root = extract("sf0.001"), _folder()
     calls = []
