@@ -56,7 +56,9 @@ def interleaved(docs: DataFrame, shards: int = 16, seed: int = 1, doc_id: str =
     ranges = rows.count() // RANGE_ROWS + 1
     ties = ["doc_id", "text_crc32", "size"]
     within = _ranked(rows, ["source", "no_source"], "spread", ties, ranges)
-    within = within.withColumn("share", (F.col("rank") + 0.5) / F.col("of")).drop("rank", "of")
+    # Each source starts at a place of its own, or all small ones would meet in the same shards.
+    start = _fraction(F.xxhash64(F.lit(seed), "source", "no_source"))
+    within = within.withColumn("share", (F.col("rank") + start) / F.col("of")).drop("rank", "of")
     whole = _ranked(within.withColumn("all", F.lit(0)), ["all"], "share", ["spread", *ties], ranges)
     return whole.select(
         "doc_id", "size", "text_crc32", F.when(~F.col("no_source"), F.col("source")).alias("source"),

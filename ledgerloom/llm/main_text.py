@@ -39,19 +39,39 @@ MOST_LABELLED = 2_000
 _TAG = re.compile(r"""</?([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""")
 _PLAIN_TAG = re.compile(r"</?([a-zA-Z][a-zA-Z0-9:-]*)([^>]*+)>")
 _NAMES = re.compile(r"""(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_CLASSES = re.compile(r"""class\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _SIDE_NAME = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|alert|popup|modal|newsletter|subscribe|comments?|disqus|replies|sidebar|"
     r"side|aside|widget|related|recommend\w*|share|sharing|social|menu|nav\w*|breadcrumbs?|pagination|pager|footer|header|masthead|toolbar|login|search|complementary|contentinfo)(?:$|[\s_-])", re.I)
 
 #: Elements whose content is never text, or never the page's own text.
 _UNREAD = frozenset(["script", "style", "noscript", "template", "textarea", "iframe", "svg", "title", "object", "canvas"])
-_SIDE = frozenset(["head", "nav", "footer", "aside", "form", "button", "select", "menu", "dialog", *_UNREAD])
+_SIDE = frozenset(["head", "nav", "footer", "aside", "button", "select", "menu", "dialog", *_UNREAD])
 _CONTENT = frozenset(["article", "main"])
 _VOID = frozenset(["area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"])
 _INLINE = frozenset(["a", "abbr", "b", "bdi", "bdo", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark", "q", "s", "samp",
                      "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"])
 
 
+_TEXT = frozenset(["h1", "h2", "h3", "h4", "h5", "h6", "p"])
+_TITLE_NAME = re.compile(r"\b(?:entry|post|article|story|content)[_-]header\b", re.I)
+
+
+def _is_named(name: str, attributes: str) -> bool:
+    """Whether an element is named like side matter. A form may hold a whole page, so it is only a hint, too.
+
+    Ids of headings and paragraphs tell their subject; only a whole class name counts there.
+    """
+    if name == "form":
+        return True
+    if "=" not in attributes:
+        return False
+    if name in _TEXT:
+        return any(_SIDE_NAME.fullmatch(own) for m in _CLASSES.findall(attributes) for x in m for own in x.split())
+    names = " ".join(x for m in _NAMES.findall(attributes) for x in m if x)
+    return bool(names and _SIDE_NAME.search(_TITLE_NAME.sub("", names)))
+
+
 class _Named:
     """The open elements that are named like side matter; an outer one's end also ends those left open in it."""
 
@@ -153,8 +173,7 @@ def blocks_of(page: str) -> list[Block]:
         if closes:
             around.ends(name)
         elif name not in _VOID and name not in ("html", "body"):
-            names = " ".join(x for m in _NAMES.findall(tag[2]) for x in m if x) if "=" in tag[2] else ""
-            around.starts(name, bool(names and _SIDE_NAME.search(names)))
+            around.starts(name, _is_named(name, tag[2]))
         if name == "a":
             links = 0 if closes else 1
         if name not in _INLINE:

@@ -290,7 +290,8 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     spread = stored(grouped.join(unsettled, "key", "left_semi").withColumn("side", own_block)
                     .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
                     .select("key", "doc_id", (F.least("side", "other") * blocks + F.greatest("side", "other")).alias("piece"), "side", "group"), "unsettled-keys")
-    open_sets = sets_of.join(spread.select("doc_id").distinct(), "doc_id", "left_semi")
+    still_open = stored(spread.select("doc_id").distinct(), "documents-across")
+    open_sets = sets_of.join(still_open, "doc_id", "left_semi")
     whole = by_batch(open_sets, _carried, "doc_id long, n_shingles long, index binary, more binary, carried binary")
     more = _confirmed(sets_of, _pairs_by_key(spread.join(whole, "doc_id"), _across), "pairs-across")
     roots = component_roots(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))

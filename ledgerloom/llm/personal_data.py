@@ -59,6 +59,8 @@ _CONTEXT = {
     "secret": re.compile(r"\b(?:pass(?:word|wd)?|pwd|token|secret|api[_ -]?key)\b", re.I),
     "national_id": re.compile(r"\b(?:ssn|social security|passport|national id)\b", re.I),
 }
+#: Words that announce a secret right before it; after the last two, ordinary words are common.
+_ANNOUNCED = re.compile(r"\b(?:(pass(?:word|wd)?|pwd|api[_ -]?key)|token|secret)[\"']? ?$", re.I)
 
 
 def luhn(digits: str) -> bool:
@@ -138,6 +140,10 @@ def _secrets(text: str) -> Iterator[Span]:
             yield from _scored(text, "secret", *m.span(), 0.9)
     for m in _ASSIGNED.finditer(text):
         digits, letters = _DIGIT.search(m[1]), _LETTER.search(m[1])
+        if letters and not digits:
+            announced = _ANNOUNCED.search(text, max(0, m.start() - CONTEXT_CHARS), m.start())
+            if not announced or not announced[1] and (m[1].islower() or m[1].istitle()):
+                continue
         # Rules such as "----" and the rest of "https://..." are no values.
         weak = 0.3 if (digits or letters) and not m[1].startswith("//") else 0.1
         yield from _scored(text, "secret", *m.span(1), 0.4 if digits and letters else weak)

@@ -123,6 +123,12 @@ def test_secrets_of_any_length_and_of_letters_only():
         assert personal_data.spans_of(text) == []
 
 
+def test_ordinary_words_after_a_colon_stay():
+    for text in ("The secret: understanding people", "the secret of a good sauce: caramelization", "A token: Redistribution of wealth", "no password needed, result=Understanding"):
+        assert personal_data.redacted_text(text) == text
+    assert personal_data.redacted_text("secret=kQzWvTbNmRpLxY") == "secret=<secret>"  # made up
+
+
 def test_account_numbers_end_before_the_words_after_them():
     account = "GB82 WEST 1234 5698 7654 32"  # the usual example, no real account
     for before, after in (("to ", " BIC ABCDGB2L"), ("", " 2024"), ("REF AB12 ", " EUR"), ("", ""), ("", " Now"), ("", f" {'A' * 40}")):
@@ -144,6 +150,13 @@ def test_shards_hold_the_mixture(spark):
         assert abs(sum(r.source == "hot" for r in own) - 100) <= 2 and abs(sum(r.source is None for r in own) - 100 / 7) <= 2
 
 
+def test_small_sources_are_spread_over_all_shards(spark):
+    rows = spark.range(2000).select(F.col("id").alias("doc_id"), F.lit("x").alias("text"), F.when(F.col("id") < 1000, "large").otherwise(F.concat(F.lit("s"), "id")).alias("source"))
+    small = interleave.interleaved(rows).filter("source <> 'large'").groupBy("shard").count().collect()
+    # 62.5 expected in each shard, with a deviation of 7.7.
+    assert len(small) == 16 and all(30 < r["count"] < 95 for r in small)
+
+
 def test_benchmark_passages_are_found_in_any_order(spark):
     item, noise = _words(5, 40), _words(6, 300)
     moved = [*noise[:100], *item[20:], *noise[100:150], *item[:20], *noise[150:]]
@@ -212,6 +225,21 @@ def test_main_text_beside_article_cards():
             assert main_text.extracted(page, scores) == story
 
 
+def test_main_text_keeps_what_only_looks_like_side_matter():
+    paragraphs = [" ".join(_words(i, 60)) for i in range(4)]
+    title, related, price, menu = "A title of some words", "Related work", "The share price rose", '<ul class="nav-menu"><li>Home</li></ul>'
+    article = (f'<article><header class="entry-header"><h1>{title}</h1></header><p>{paragraphs[0]}</p><h2 id="related-work">{related}</h2><p>{paragraphs[1]}</p>'
+               f'<h2 id="navigation">Navigation</h2><p class="share-price">{price}</p><p>{paragraphs[2]}</p></article>')
+    expected = "\n\n".join([title, paragraphs[0], related, paragraphs[1], "Navigation", price, paragraphs[2]])
+    for scores in (main_text.Scores(), main_text.Scores.learned([article] * 20)):
+        assert main_text.extracted(menu + article, scores) == expected
+        assert main_text.extracted(f"<form action=/ id=aspnetForm>{menu}{article}</form>", scores) == expected
+        plain = f"<form>{menu}<div><p>{paragraphs[0]}</p><p>{paragraphs[1]}</p></div></form>"
+        assert main_text.extracted(plain, scores) == f"{paragraphs[0]}\n\n{paragraphs[1]}"
+        signup = article.replace("</article>", "<form><p>Your address for news</p></form></article>")
+        assert main_text.extracted(signup, scores) == expected
+
+
 def test_main_text_in_a_wrapper_named_after_its_sidebar():
     story, scores = " ".join(_words(1, 100)), main_text.Scores()
     for name in ("content has-sidebar", "no-sidebar", "page with_footer"):
