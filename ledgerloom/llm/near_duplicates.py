@@ -25,6 +25,10 @@ Copies are dealt with in steps that keep the work in proportion:
 Documents that are much alike meet under many keys. Of keys that hold the same
 documents one is enough.
 
+Texts, sets and signatures grow with the corpus, as do the ids and pairs that
+they are joined with. So these joins shuffle and merge both sides at any size,
+and their cost per document stays the same.
+
 NULL and empty texts are linked with nothing. A row without an id stands alone.
 """
 
@@ -234,11 +238,8 @@ def _pairs_by_key(filed: DataFrame, choose: Callable[[_Files], Iterator[tuple[in
 def _confirmed(sets: DataFrame, pairs: DataFrame, name: str) -> DataFrame:
     """The pairs whose full sets are similar enough."""
     pairs = stored(pairs, name)
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = sets.join(wanted, "doc_id", "left_semi")
-    # Both sides grow with the corpus, so they meet by joins that spill at any size.
-    both = (pairs.hint("merge").join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a")), "a")
-            .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b")), "b"))
+    both = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a")).hint("merge"), "a")
+            .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b")).hint("merge"), "b"))
     common = F.size(F.array_intersect("of_a", "of_b"))
     return both.filter(100 * common >= PERCENT * (F.size("of_a") + F.size("of_b") - common)).select("a", "b")
 
@@ -255,7 +256,7 @@ def _telling_keys(shared: DataFrame) -> DataFrame:
         F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
         F.sum(F.shiftright(digest, 32)).alias("digest_a"), F.sum(digest.bitwiseAND(F.lit((1 << 32) - 1))).alias("digest_b"))
     first = members.groupBy(*held).agg(F.min(F.struct(F.pmod("key", F.lit(INDEX_SYMBOLS)), "key")).alias("first"))
-    return shared.join(first.select("first.key"), "key", "left_semi")
+    return shared.join(first.select("first.key").hint("merge"), "key", "left_semi")
 
 
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -272,15 +273,13 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     filed = stored(_telling_keys(stored(shared, "shared-keys")), "telling-keys")
 
     # Texts that share a key are read once more; all later steps read their sets.
-    # The ids are stored first, so that Spark knows their size when it plans the
-    # join: while they are few, texts don't move for it.
-    wanted = stored(filed.select("doc_id").distinct(), "documents-to-compare")
+    wanted = filed.select("doc_id").distinct().hint("merge")
     sets_of = stored(by_batch(docs.join(wanted, "doc_id", "left_semi").select("doc_id", "text"), _full_sets, "doc_id long, shingles array<long>", _blocks), "shingle-sets")
 
     blocks = F.ceil(F.col("filed") / BLOCK).cast("int")
     own_block = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
     alone = filed.select("key", "doc_id", own_block.alias("piece"), F.lit(0).alias("side"), F.lit(0).cast("long").alias("group"))
-    links = _confirmed(sets_of, _pairs_by_key(alone.join(sketches.select("doc_id", "n_shingles", "index", "more"), "doc_id"), _closest), "closest-pairs")
+    links = _confirmed(sets_of, _pairs_by_key(alone.join(sketches.select("doc_id", "n_shingles", "index", "more").hint("merge"), "doc_id"), _closest), "closest-pairs")
     roots = component_roots(links)
 
     grouped = filed.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("group", F.coalesce("root", "doc_id"))
@@ -290,10 +289,8 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     spread = stored(grouped.join(unsettled, "key", "left_semi").withColumn("side", own_block)
                     .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
                     .select("key", "doc_id", (F.least("side", "other") * blocks + F.greatest("side", "other")).alias("piece"), "side", "group"), "unsettled-keys")
-    still_open = stored(spread.select("doc_id").distinct(), "documents-across")
-    open_sets = sets_of.join(still_open, "doc_id", "left_semi")
-    whole = by_batch(open_sets, _carried, "doc_id long, n_shingles long, index binary, more binary, carried binary")
-    more = _confirmed(sets_of, _pairs_by_key(spread.join(whole, "doc_id"), _across), "pairs-across")
+    whole = by_batch(sets_of, _carried, "doc_id long, n_shingles long, index binary, more binary, carried binary")
+    more = _confirmed(sets_of, _pairs_by_key(spread.join(whole.hint("merge"), "doc_id"), _across), "pairs-across")
     roots = component_roots(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
 
     groups = sets.join(roots, F.col("first") == F.col("node"), "left").select(*same_set, F.coalesce("root", "first").alias("least"))
