@@ -29,7 +29,7 @@ def drop_rejected(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps the first document of each group of near-duplicates, once if its row is repeated."""
     groups = stored(near_duplicate_groups(docs), "duplicate-groups")
-    gone = groups.filter("not kept").select("doc_id").distinct()
+    gone = stored(groups.filter("not kept").select("doc_id").distinct(), "duplicate-documents")
     kept = docs.join(gone, "doc_id", "left_anti")
     repeated = groups.filter("kept and doc_id is not null").groupBy("doc_id").count().filter("count > 1").select("doc_id")
     if repeated.isEmpty():
