@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.words import WHITE_SPACE, Numbering, in_blocks, mixed, parts_of, runs, words_of
 
 SPACE = "▁"
-MOST_WORDS = 2_000_000
-MOST_PAIRS = 2_000_000
+MOST_WORDS = 1_000_000
+MOST_PAIRS = 1_000_000
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _STEP_BACK = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
