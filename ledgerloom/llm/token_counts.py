@@ -7,7 +7,8 @@ counts of the parts add up; each distinct part is encoded once per task.
 A huge text is encoded in overlapping chunks. Two neighbouring chunks are
 spliced at a place inside the overlap where both have a token border and where
 white space begins after other text: what follows is then encoded alike
-whatever came before. If an overlap has no such place, it is widened.
+whatever came before. If an overlap has no such place, it is widened to where
+white space begins next.
 
 NULL and empty texts have no tokens.
 """
@@ -63,8 +64,8 @@ class Counter:
             next_starts, next_ends = self._borders(text[after:reach + chunk])
             splice = self._common_border(text, after, reach, at + ends, after + next_starts)
             if splice is None:
-                overlap *= 2
-                reach = min(len(text), max(reach, at + chunk) + overlap)
+                space = _STABLE.search(text, reach)
+                reach = min(len(text), space.start() + overlap // 2) if space else len(text)
                 starts, ends = self._borders(text[at:reach])
                 continue
             total += int(((at + starts >= done) & (at + ends <= splice)).sum())
