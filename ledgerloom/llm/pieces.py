@@ -6,6 +6,8 @@ of spaces, where no piece can reach across, and each distinct word is encoded
 once per task.
 
 New words are encoded together, equal lengths at a time, from left to right.
+Very long words, such as text without spaces, are cut into overlapping chunks
+that advance together and are joined at a piece that both neighbours have.
 For every end position the program looks up all substrings that are pieces and
 keeps a pointer to the one start from which the merges really arrive there: a
 path is the merges' own result exactly if each two neighbouring pieces on it
@@ -30,6 +32,11 @@ from ledgerloom.llm.words import WHITE_SPACE, Numbering, in_blocks, mixed, parts
 SPACE = "▁"
 MOST_WORDS = 1_000_000
 MOST_PAIRS = 1_000_000
+#: Longer words are encoded in chunks. Text that repeats itself falls alike in
+#: every chunk if its period divides their distance.
+CHUNK_CHARS = 240
+OVERLAP_CHARS = 80
+CHUNKS_AT_ONCE = 1_000
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _STEP_BACK = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -145,8 +152,14 @@ class PieceTable:
         return self._apart[at]
 
     def encode_equal(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of words of one length, one after another, and each word's count."""
-        length, n = len(words[0]), len(words)
+        """Ids of words of one length, one after another, and each word's count.
+
+        Words may also differ in length; the shorter ones are then filled up,
+        as pointers depend only on what stands before them.
+        """
+        lengths = np.array([len(w) for w in words])
+        length, n = int(lengths.max()), len(words)
+        words = [w.ljust(length, "\0") for w in words]
         codes = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).reshape(n, length)
         sums = np.zeros((length + 1, n), np.uint64)
         np.cumsum((_code_hash(codes) * _powers(_STEP, length)[:-1]).T, axis=0, out=sums[1:])
@@ -169,12 +182,12 @@ class PieceTable:
                 open_ = open_[~fits]
                 if not len(open_):
                     break
-        return self._traced(codes, piece, start)
+        return self._traced(codes, piece, start, lengths)
 
-    def _traced(self, codes: np.ndarray, piece: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _traced(self, codes: np.ndarray, piece: np.ndarray, start: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Follows the pointers back; characters that are no piece become bytes."""
-        n, length = codes.shape
-        at, rows, ids, places = np.full(n, length), [], [], []
+        n = len(codes)
+        at, rows, ids, places = lengths.copy(), [], [], []
         live = np.arange(n)
         while len(live):
             end = at[live]
@@ -189,6 +202,52 @@ class PieceTable:
         row, flat, place = map(np.concatenate, (rows, ids, places))
         return flat[np.lexsort((place, row))].astype(np.int32), np.bincount(row, minlength=n)
 
+    def encode_long(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """encode_equal for words of more than CHUNK_CHARS characters.
+
+        Neighbouring chunks are joined at a piece that stands at the same place
+        in both. Each two neighbours on the joined path stay apart, so it is
+        the whole word's encoding.
+        """
+        starts = [range(0, max(1, len(w) - OVERLAP_CHARS), CHUNK_CHARS) for w in words]
+        chunks = [w[a:a + CHUNK_CHARS + OVERLAP_CHARS] for w, own in zip(words, starts, strict=True) for a in own]
+        parts = []
+        for a in range(0, len(chunks), CHUNKS_AT_ONCE):
+            ids, counts = self.encode_equal(chunks[a:a + CHUNKS_AT_ONCE])
+            parts += np.split(ids, np.cumsum(counts)[:-1])
+        left = iter(parts)
+        joined = [self._joined(w, own, [next(left) for _ in own]) for w, own in zip(words, starts, strict=True)]
+        return np.concatenate(joined), np.array([len(x) for x in joined])
+
+    def _joined(self, word: str, starts: range, parts: list[np.ndarray]) -> np.ndarray:
+        """One word's ids from those of its chunks."""
+        data = word.replace(SPACE, " ").encode()
+        out, rest, begin, origin, again = [], parts[0], 0, 0, {}
+        for start, part in zip(starts[1:], parts[1:], strict=True):
+            origin += len(word[start - CHUNK_CHARS:start].replace(SPACE, " ").encode())
+            shared = self._shared(rest, begin, part, origin)
+            if shared is None:
+                # Text that repeats itself falls differently here. From a border of the chunk before, it falls alike.
+                borders = begin + np.cumsum(self.raw_sizes[rest])
+                border = next((b for b in borders[borders >= origin].tolist() if b < len(data) and data[b] & 0xC0 != 0x80), origin)
+                text = data[border:origin + int(self.raw_sizes[part].sum())].decode().replace(" ", SPACE)
+                if text not in again:
+                    again[text] = self.encode_equal([text])[0]
+                part = again[text]
+                shared = self._shared(rest, begin, part, border)
+            if shared is None:
+                return self.encode_equal([word])[0]
+            i, j, begin = shared
+            out.append(rest[:i + 1])
+            rest = part[j + 1:]
+        return np.concatenate([*out, rest])
+
+    def _shared(self, first: np.ndarray, begin: int, second: np.ndarray, origin: int) -> tuple[int, int, int] | None:
+        """The first piece that two chunks have at the same place: its number in each, and its end."""
+        ends, here, there = np.intersect1d(begin + np.cumsum(self.raw_sizes[first]), origin + np.cumsum(self.raw_sizes[second]), return_indices=True)
+        same = np.flatnonzero(first[here] == second[there])
+        return (int(here[same[0]]), int(there[same[0]]), int(ends[same[0]])) if len(same) else None
+
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes that ids stand for, without the space put in front."""
         sizes = self.raw_sizes[ids]
@@ -211,12 +270,13 @@ class Encoder:
         self.ids, self.starts, self.sizes = np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, np.int64)
 
     def _learn(self, keys: np.ndarray, words: list[str]) -> None:
-        lengths = np.array([len(w) for w in words])
+        lengths = np.minimum([len(w) for w in words], CHUNK_CHARS + 1)
         order = np.argsort(lengths, kind="stable")
         cuts = np.flatnonzero(np.diff(lengths[order])) + 1
         ids, sizes = [self.ids], [self.sizes]
         for group in np.split(order, cuts):
-            more, counts = self.table.encode_equal([words[i] for i in group.tolist()])
+            encode = self.table.encode_long if lengths[group[0]] > CHUNK_CHARS else self.table.encode_equal
+            more, counts = encode([words[i] for i in group.tolist()])
             ids.append(more), sizes.append(counts)
         self.known.add(keys[order])
         self.ids, self.sizes = np.concatenate(ids), np.concatenate(sizes)
