@@ -27,6 +27,8 @@ from ledgerloom.llm.words import SHINGLE_WORDS, in_blocks, runs, shingles_of, wo
 LEAST_COVERAGE = 0.5
 #: Test items are sent to the executors in blocks of about this many bytes.
 ITEM_BLOCK_BYTES = 16 << 20
+#: Pairs of equal runs that are listed at a time.
+MOST_PAIRS = 1_000_000
 
 
 class Tiling(NamedTuple):
@@ -34,27 +36,65 @@ class Tiling(NamedTuple):
     tiles: int
 
 
-def tiled(item_places: np.ndarray, text_places: np.ndarray) -> Tiling:
-    """Greedy tiling from the places of equal five-word runs in item and text."""
+class Matches(NamedTuple):
+    """Runs of equal five-word runs: the first place in item and text, and how many follow each other."""
+
+    item: np.ndarray
+    text: np.ndarray
+    seeds: np.ndarray
+
+
+def joined_seeds(item_places: np.ndarray, text_places: np.ndarray) -> Matches:
+    """Joins single seeds, given by their places, that lie on one diagonal."""
     order = np.lexsort((item_places, text_places - item_places))
     item, text = item_places[order], text_places[order]
-    breaks = np.flatnonzero((np.diff(item) != 1) | (np.diff(text) != 1)) + 1
-    cuts = np.concatenate([[0], breaks, [len(item)]])
-    matches = [(-int(b - a + SHINGLE_WORDS - 1), int(text[a]), int(item[a])) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-    heapq.heapify(matches)
-    in_item, in_text, tiles = np.zeros(int(item.max()) + SHINGLE_WORDS, bool), set(), 0
-    while matches:
-        length, at, start = heapq.heappop(matches)
-        free = [not in_item[start + k] and at + k not in in_text for k in range(-length)]
-        if all(free):
-            in_item[start:start - length] = True
-            in_text.update(range(at, at - length))
+    cuts = np.concatenate([[0], np.flatnonzero((np.diff(item) != 1) | (np.diff(text) != 1)) + 1])
+    return Matches(item[cuts], text[cuts], np.diff(np.append(cuts, len(item))))
+
+
+def matches_by_place(item: np.ndarray, text: np.ndarray, order: np.ndarray) -> Matches:
+    """The same matches from the seeds' hashes, without listing every pair.
+
+    Goes through the item's places and carries the runs that reach each of
+    them. Memory thus follows the text's length where both repeat themselves.
+    order sorts text.
+    """
+    ordered = text[order]
+    low, high = np.searchsorted(ordered, item, "left"), np.searchsorted(ordered, item, "right")
+    ended: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+    places, seeds = np.empty(0, np.int64), np.empty(0, np.int64)
+    for i in range(len(item) + 1):
+        now = np.sort(order[low[i]:high[i]]) if i < len(item) else np.empty(0, np.int64)
+        _, went, goes = np.intersect1d(places + 1, now, assume_unique=True, return_indices=True)
+        stops = np.ones(len(places), bool)
+        stops[went] = False
+        if stops.any():
+            ended.append((i - seeds[stops], places[stops] + 1 - seeds[stops], seeds[stops]))
+        longer = np.ones(len(now), np.int64)
+        longer[goes] += seeds[went]
+        places, seeds = now, longer
+    return Matches(*map(np.concatenate, zip(*ended, strict=True)))
+
+
+def tiled(matches: Matches) -> Tiling:
+    """Greedy tiling from all matches of an item and a text."""
+    lengths = matches.seeds + SHINGLE_WORDS - 1
+    queue = list(zip((-lengths).tolist(), matches.text.tolist(), matches.item.tolist(), strict=True))
+    heapq.heapify(queue)
+    in_item, in_text = np.zeros(int((matches.item + lengths).max()), bool), np.zeros(int((matches.text + lengths).max()), bool)
+    tiles, full = 0, False
+    while queue and not full:
+        length, at, start = heapq.heappop(queue)
+        taken = in_item[start:start - length] | in_text[at:at - length]
+        if not taken.any():
+            in_item[start:start - length] = in_text[at:at - length] = True
             tiles += 1
+            full = bool(in_item.all())
             continue
-        edges = np.flatnonzero(np.diff(np.array([False, *free, False]).astype(np.int8)))
+        edges = np.flatnonzero(np.diff(np.concatenate([[True], taken, [True]])))
         for a, b in edges.reshape(-1, 2).tolist():
             if b - a >= SHINGLE_WORDS:
-                heapq.heappush(matches, (a - b, at + a, start + a))
+                heapq.heappush(queue, (a - b, at + a, start + a))
     return Tiling(int(in_item.sum()), tiles)
 
 
@@ -65,6 +105,7 @@ class Items:
         words = words_of(pa.array(texts, pa.string()))
         shingles, first = shingles_of(words.hashes(lower=True), words.first, short=False)
         self.ids, self.sizes = ids, words.counts
+        self.shingles, self.first = shingles, first
         order = np.argsort(shingles, kind="stable")
         self.seeds = shingles[order]
         self.item = np.repeat(np.arange(len(ids)), np.diff(first))[order]
@@ -78,8 +119,27 @@ class Items:
         shingles, first = shingles_of(words.hashes(lower=True), words.first, short=False)
         likely = np.flatnonzero(self.maybe[shingles >> np.uint64(42)])
         low, high = (np.searchsorted(self.seeds, shingles[likely], side) for side in ("left", "right"))
-        seed = runs(low, high - low)
-        at = np.repeat(likely, high - low)
+        hit = high > low
+        likely, low, sizes = likely[hit], low[hit], (high - low)[hit]
+        cuts = np.searchsorted(likely, first)
+        pairs = np.concatenate([[0], np.cumsum(sizes)])[cuts]
+        text = 0
+        while text < len(texts):
+            # As many texts as keep the list of pairs short; a text beyond that goes item by item.
+            to = max(text + 1, int(np.searchsorted(pairs, pairs[text] + MOST_PAIRS, "right")) - 1)
+            own = slice(cuts[text], cuts[to])
+            if pairs[to] - pairs[text] > MOST_PAIRS:
+                found = self._repetitive(shingles[first[text]:first[to]], text, least)
+            else:
+                found = self._listed(likely[own], low[own], sizes[own], first, least)
+            for of, item, tiling in found:
+                if tiling.covered >= least * self.sizes[item]:
+                    yield of, self.ids[item], int(self.sizes[item]), tiling
+            text = to
+
+    def _listed(self, at: np.ndarray, low: np.ndarray, sizes: np.ndarray, first: np.ndarray, least: float) -> Iterator[tuple[int, int, Tiling]]:
+        """Tilings of some texts from the list of all their seeds."""
+        seed, at = runs(low, sizes), np.repeat(at, sizes)
         text = np.searchsorted(first, at, "right") - 1
         order = np.lexsort((self.item[seed], text))
         seed, at, text = seed[order], at[order], text[order]
@@ -88,9 +148,15 @@ class Items:
         for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(seed)], strict=True):
             # Few seeds can't cover enough: each adds one word, each tile four more.
             if b > a and (b - a) * SHINGLE_WORDS >= least * self.sizes[item[a]]:
-                found = tiled(self.place[seed[a:b]], at[a:b] - first[text[a]])
-                if found.covered >= least * self.sizes[item[a]]:
-                    yield int(text[a]), self.ids[item[a]], int(self.sizes[item[a]]), found
+                yield int(text[a]), int(item[a]), tiled(joined_seeds(self.place[seed[a:b]], at[a:b] - first[text[a]]))
+
+    def _repetitive(self, shingles: np.ndarray, text: int, least: float) -> Iterator[tuple[int, int, Tiling]]:
+        """Tilings of one text, an item at a time."""
+        present = np.isin(self.seeds, shingles)
+        hits = np.bincount(self.item[present], minlength=len(self.ids))
+        order = np.argsort(shingles, kind="stable")
+        for item in np.flatnonzero((hits > 0) & (hits * SHINGLE_WORDS >= least * self.sizes)).tolist():
+            yield text, item, tiled(matches_by_place(self.shingles[self.first[item]:self.first[item + 1]], shingles, order))
 
 
 def _sent_items(benchmark: DataFrame, item_id: str, item_text: str) -> Iterator[Broadcast]:
