@@ -30,8 +30,10 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.words import WHITE_SPACE, Numbering, in_blocks, mixed, parts_of, runs, words_of
 
 SPACE = "▁"
-MOST_WORDS = 1_000_000
-MOST_PAIRS = 1_000_000
+#: What a worker remembers, and the text it takes at a time: both stay in its memory between tasks.
+MOST_WORDS = 200_000
+MOST_PAIRS = 250_000
+BLOCK_BYTES = 1 << 19
 #: Longer words are encoded in chunks. Text that repeats itself falls alike in
 #: every chunk if its period divides their distance.
 CHUNK_CHARS = 240
@@ -318,7 +320,7 @@ def encoded(docs: DataFrame, model_path: str, doc_id: str = "doc_id", text: str
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_for(model)
-        for batch in in_blocks(batches, "text"):
+        for batch in in_blocks(batches, "text", BLOCK_BYTES):
             texts = batch.column(1)
             ids, cuts = encoder.encode(texts)
             back = [encoder.table.decode(ids[a:b]) == (t or b"") for t, a, b in zip(texts.cast(pa.binary()).to_pylist(), cuts, cuts[1:], strict=False)]
