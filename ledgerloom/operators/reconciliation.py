@@ -41,6 +41,48 @@ def unbalanced_transactions(lines: DataFrame, transactions: DataFrame,
                     F.col("txn_net").cast(MONEY).alias("txn_net")))
 
 
+def transactions_entered_twice(lines: DataFrame, transactions: DataFrame,
+                               amounts: DataFrame, days: int) -> DataFrame:
+    """Posted transactions that repeat an alike one of at most ``days`` days before.
+
+    Alike means the same type and the same lines by account, subsidiary and
+    amount, each equally often; lines that net to 0 are left aside. Lines are
+    compared by two 64-bit fingerprints of all of them, so no transaction is
+    gathered in memory.
+
+    A type of entry that recurs all the time makes one huge group of alike
+    transactions. Each of its days is ordered on its own, and a day's first
+    transaction follows the last one of the day before.
+    """
+    per_line = amounts.groupBy(*LINE_KEY).agg(F.sum("amount").alias("amount"))
+    headers = (transactions.filter(F.col("posting") == "T")
+               .select("txn_id", "tran_type", "tran_number", "tran_date"))
+    entry = ["account_id", "subsidiary_id", "amount"]
+    own = ["txn_id", "tran_type", "tran_number", "tran_date"]
+    # A hash passes over NULLs, so it is also told where they are.
+    hashed = [*entry, "times", F.isnull("account_id"), F.isnull("subsidiary_id")]
+    found = (distinct_lines(lines).join(shuffled(per_line.filter("amount <> 0")), LINE_KEY, "inner")
+             .join(shuffled(headers), "txn_id", "inner")
+             .groupBy(*own, *entry).agg(F.count("*").alias("times"))
+             .groupBy(*own).agg(
+                 F.bit_xor(F.xxhash64(*hashed)).alias("print_1"),
+                 F.bit_xor(F.xxhash64(F.lit("second"), *hashed)).alias("print_2"),
+                 F.sum("times").alias("lines"),
+                 _or_zero(F.sum(F.when(F.col("amount") > 0, F.col("amount") * F.col("times")))).alias("total")))
+    alike = ["tran_type", "print_1", "print_2", "lines"]
+    before = F.lag(F.struct("tran_date", "last")).over(Window.partitionBy(*alike).orderBy("tran_date"))
+    by_day = (found.groupBy(*alike, "tran_date").agg(F.max("txn_id").alias("last"))
+              .withColumn("before", before))
+    same_day = F.lag("txn_id").over(Window.partitionBy(*alike, "tran_date").orderBy("txn_id"))
+    apart = F.when(F.col("same_day").isNotNull(), 0).otherwise(F.datediff("tran_date", "before.tran_date"))
+    return (found.withColumn("same_day", same_day)
+            .join(shuffled(by_day), [*alike, "tran_date"], "inner")
+            .select("txn_id", "tran_number", "tran_date",
+                    F.coalesce("same_day", "before.last").alias("earlier_txn_id"),
+                    apart.alias("days_apart"), "lines", F.col("total").cast(MONEY).alias("total"))
+            .filter(F.col("days_apart") <= days))
+
+
 def account_ledger_book(lines: DataFrame, transactions: DataFrame, amounts: DataFrame,
                         periods: DataFrame, subsidiary_id: int) -> DataFrame:
     """Every posted line of one subsidiary with its account's running balance."""

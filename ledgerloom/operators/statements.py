@@ -19,7 +19,8 @@ from ledgerloom.functions.labels import ordinal_label
 from ledgerloom.functions.periods import presentation_sign, year_month
 from ledgerloom.schemas import MONEY
 from ledgerloom.spec import (
-    ASSET_HEADING, BALANCE_DIFFERENCE, CREDIT_HEADINGS, CREDIT_TOTAL, PRIOR_RESULTS, ReportSpec,
+    ASSET_HEADING, BALANCE_DIFFERENCE, CASH_ACTIVITIES, CASH_TYPE, CREDIT_HEADINGS, CREDIT_TOTAL,
+    PRIOR_RESULTS, ReportSpec,
 )
 from ledgerloom.workspace import bounded_broadcast
 
@@ -291,3 +292,33 @@ def classified_balance_sheet(fact: DataFrame, classes: DataFrame, presentation:
     return sheet.filter(shown).select(
         "level", *names,
         *[F.when(F.col("level") > i, F.col(o)).alias(o) for i, o in enumerate(orders)], "balance")
+
+
+def cash_flow_statement(posted: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Each month's change in cash by what the money was received or spent for.
+
+    ``posted`` holds posted lines with ``txn_id``, ``account_id``,
+    ``period_start`` and ``amount``. Of every transaction that moves cash, the
+    other lines tell what it was for: money received for them is positive.
+    A month's 'imbalance' row holds what its transactions fail to net out, so
+    that the rows always add up to the change in cash.
+
+    Lines are summed per transaction and account type where the join left
+    them, so the window that looks for cash sees a few rows per transaction.
+    """
+    types = accounts.select("account_id", "account_type")
+    kind, amount = F.col("account_type"), F.coalesce(F.col("amount"), F.lit(0).cast(MONEY))
+    is_cash = kind.eqNullSafe(F.lit(CASH_TYPE))
+    moved = (posted.join(bounded_broadcast(types), "account_id", "left")
+             .groupBy("txn_id", "period_start", "account_type").agg(F.sum(amount).alias("amount"))
+             .withColumn("has_cash", F.max(is_cash).over(Window.partitionBy("txn_id")))
+             .filter("has_cash")
+             .groupBy("period_start", "account_type").agg(F.sum("amount").alias("amount")))
+    activity = F.when(kind.isNull(), "unclassified").otherwise("operating")
+    for name, members in CASH_ACTIVITIES.items():
+        activity = F.when(kind.isin(*members), name).otherwise(activity)
+    purpose = F.struct(activity.alias("activity"), kind.alias("account_type"), (-F.col("amount")).alias("cash_flow"))
+    rest = F.struct(F.lit("imbalance").alias("activity"), F.lit(None).cast("string").alias("account_type"), F.col("amount").alias("cash_flow"))
+    return (moved.select("period_start", F.explode(F.when(is_cash, F.array(rest)).otherwise(F.array(purpose, rest))).alias("row"))
+            .groupBy("period_start", "row.activity", "row.account_type")
+            .agg(F.sum("row.cash_flow").cast(MONEY).alias("cash_flow")))

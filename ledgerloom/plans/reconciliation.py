@@ -12,6 +12,9 @@ from ledgerloom.plans.statements import LEDGER_WITH_ADJUSTMENTS_SQL, ledger_with
 from ledgerloom.sources.tables import Tables
 from ledgerloom.spec import AS_OF
 
+#: A transaction that repeats another within this many days is reported.
+DAYS_BETWEEN_COPIES = 7
+
 
 def unbalanced_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posted transactions that don't net to zero within a subsidiary."""
@@ -19,6 +22,13 @@ def unbalanced_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.unbalanced_transactions(t.gl_lines, t.gl_transactions, t.gl_amounts)
 
 
+def transactions_entered_twice(spark: SparkSession, data_dir: str,
+                               days: int = DAYS_BETWEEN_COPIES) -> DataFrame:
+    """Posted transactions that were booked a second time within days."""
+    t = Tables(spark, data_dir)
+    return R.transactions_entered_twice(t.gl_lines, t.gl_transactions, t.gl_amounts, days)
+
+
 def account_ledger_book(spark: SparkSession, data_dir: str,
                         subsidiary_id: int = SUBSIDIARY) -> DataFrame:
     """Every posted line of one subsidiary with its account's running balance."""
@@ -55,6 +65,28 @@ group by x.txn_id, x.subsidiary_id, h.tran_number, h.period_id, t.txn_net
 having sum(x.amount) <> 0
 """
 
+TRANSACTIONS_ENTERED_TWICE_SQL = f"""
+with l as (select distinct txn_id, line_id, account_id, subsidiary_id from gl_lines),
+a as (select txn_id, line_id, sum(amount) as amount from gl_amounts
+      group by txn_id, line_id having sum(amount) <> 0),
+t as (
+  select l.txn_id, count(*) as lines, coalesce(sum(amount) filter (where amount > 0), 0) as total,
+    string_agg(concat(coalesce(cast(account_id as varchar), '-'), ':',
+                      coalesce(cast(subsidiary_id as varchar), '-'), ':', amount), ','
+               order by account_id, subsidiary_id, amount) as entries
+  from l join a on a.txn_id = l.txn_id and a.line_id = l.line_id group by l.txn_id
+),
+x as (
+  select t.*, h.tran_number, h.tran_date, lag(t.txn_id) over w as earlier_txn_id,
+    h.tran_date - lag(h.tran_date) over w as days_apart
+  from t join gl_transactions h on h.txn_id = t.txn_id and h.posting = 'T'
+  window w as (partition by h.tran_type, t.entries order by h.tran_date, t.txn_id)
+)
+select txn_id, tran_number, tran_date, earlier_txn_id, days_apart, lines,
+  cast(total as decimal(19,2)) as total
+from x where days_apart <= {DAYS_BETWEEN_COPIES}
+"""
+
 ACCOUNT_LEDGER_BOOK_SQL = f"""
 with l as (select distinct * from gl_lines where subsidiary_id = {SUBSIDIARY}),
 a as (select txn_id, line_id, sum(amount) as amount from gl_amounts group by txn_id, line_id)

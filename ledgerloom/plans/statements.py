@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators import hierarchy as H
 from ledgerloom.operators import statements as ST
+from ledgerloom.operators.ledger import line_totals
 from ledgerloom.plans.accounts import RESOLVE_FLAT_MAPPING_SQL, resolve_flat_mapping
 from ledgerloom.plans.hierarchies import (
     REPORT_DIMENSION_4_SQL, REPORT_DIMENSION_SQL, build_dimension, flatten_hierarchy_sql,
 )
 from ledgerloom.plans.ledger import (
-    LEDGER_MOVEMENTS_SQL, NET_BY_ACCOUNT_MONTH_SQL, SUBSIDIARY,
+    LEDGER_MOVEMENTS_SQL, NET_BY_ACCOUNT_MONTH_SQL, POSTED_LEDGER_LINES_SQL, SUBSIDIARY,
     ledger_movements, net_by_account_month,
 )
 from ledgerloom.sources.tables import Tables
@@ -102,6 +103,14 @@ def classified_balance_sheet(spark: SparkSession, data_dir: str, as_of: int = AS
                                        H.presentation_rows(spark, REPORT_2), as_of)
 
 
+def cash_flow_statement(spark: SparkSession, data_dir: str,
+                        subsidiary_id: int = SUBSIDIARY) -> DataFrame:
+    """Each month's change in cash, by what the money was received or spent for."""
+    t = Tables(spark, data_dir)
+    posted = line_totals(t.gl_lines, t.gl_transactions, t.gl_amounts, t.gl_periods, subsidiary_id)
+    return ST.cash_flow_statement(posted, t.gl_accounts)
+
+
 ADJUSTMENTS_AS_MOVEMENTS_SQL = """
 select account_id, period_start, cast(round(amount, 2) as decimal(19,2)) as net
 from stored_adjustments
@@ -283,3 +292,20 @@ select cast(level as integer) as level, l1, cast(l2 as varchar) as l2, cast(l3 a
                       and (level < 3 or p.l3 = h.l3)), 0) end as decimal(19,2)) as balance
 from heads h
 """
+
+CASH_FLOW_STATEMENT_SQL = f"""
+with x as (
+  select p.txn_id, p.period_start, a.account_type, coalesce(p.amount, 0) as amount
+  from ({POSTED_LEDGER_LINES_SQL}) p left join gl_accounts a on a.account_id = p.account_id
+),
+m as (select * from x where txn_id in (select txn_id from x where account_type = 'Bank'))
+select period_start,
+  case when account_type is null then 'unclassified'
+       when account_type in ('FixedAsset', 'OthAsset') then 'investing'
+       when account_type in ('LongTermLiab', 'Equity') then 'financing'
+       else 'operating' end as activity,
+  account_type, cast(-sum(amount) as decimal(19,2)) as cash_flow
+from m where account_type is distinct from 'Bank' group by period_start, account_type
+union all
+select period_start, 'imbalance', null, cast(sum(amount) as decimal(19,2)) from m group by period_start
+"""

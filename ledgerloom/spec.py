@@ -83,6 +83,14 @@ PRESENTATION_ROWS_3 = (
      99, 999, 9999),
 )
 
+# The account type that holds money, and what money moved against other
+# types was for. Every type not listed belongs to daily operations.
+CASH_TYPE = "Bank"
+CASH_ACTIVITIES = {
+    "investing": ("FixedAsset", "OthAsset"),
+    "financing": ("LongTermLiab", "Equity"),
+}
+
 # The 3-level balance sheet (report 2) and the 4-level one (report 4).
 REPORT_2 = ReportSpec(report_id=2, depth=3, pnl_report_id=3, result_leaf=129,
                       asset_leaf=95, contra_leaf=93,
