@@ -93,6 +93,30 @@ def balance_summary(by_month: DataFrame, resolved: DataFrame, as_of: int) -> Dat
             .orderBy("l1", "l2", "l3"))
 
 
+def mapping_change_impact(movements: DataFrame, resolved_now: DataFrame,
+                          resolved_new: DataFrame, as_of: int) -> DataFrame:
+    """Accounts whose committee headings differ between two mapping tabs.
+
+    Counts each tab's rows per account and path, rows without an account or
+    with a missing heading aside, and keeps the paths where the counts differ.
+    ``net`` is the account's balance up to ``as_of``, 0 if it has none;
+    ``change`` is what the path gains or loses, as a summary counts an account
+    once per sheet row.
+    """
+    path = ["account_id", "l1", "l2", "l3"]
+    tabs = (resolved_now.select(*path, F.lit(1).alias("now"), F.lit(0).alias("new"))
+            .unionByName(resolved_new.select(*path, F.lit(0).alias("now"), F.lit(1).alias("new"))))
+    changed = (tabs.dropna(subset=path).groupBy(*path)
+               .agg(F.sum("now").alias("rows_now"), F.sum("new").alias("rows_new"))
+               .filter("rows_now <> rows_new"))
+    nets = (movements.filter(year_month("period_start") <= F.lit(as_of))
+            .groupBy("account_id").agg(F.sum("net").alias("net")))
+    net = F.coalesce("net", _zero()).cast(MONEY)
+    return (changed.join(nets, "account_id", "left")
+            .select(*path, "rows_now", "rows_new", net.alias("net"),
+                    ((F.col("rows_new") - F.col("rows_now")) * net).cast(MONEY).alias("change")))
+
+
 def statement_balance_as_of(detail: DataFrame, as_of: int,
                             levels: Sequence[str] = ("l1", "l2", "l3", "l4")) -> DataFrame:
     """Signed balance and row count per hierarchy path up to ``as_of``."""

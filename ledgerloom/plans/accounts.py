@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators import mapping as M
+from ledgerloom.sources.grid import scan_grid_range
 from ledgerloom.sources.tables import Tables
 from ledgerloom.spec import DEFAULT_EXCLUDED_ACCOUNTS
 
@@ -40,6 +41,13 @@ def resolve_flat_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
                                   account_catalog(spark, data_dir))
 
 
+def resolve_new_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same for every tab of the new, chart-wide mapping sheet."""
+    sheet = scan_grid_range(Tables(spark, data_dir).native_mapping_sheet, M.MAPPING_COLUMNS,
+                            M.MAPPING_FIRST_ROW, keep_source=True)
+    return M.resolve_flat_mapping(sheet, account_catalog(spark, data_dir))
+
+
 def unresolved_mapping_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mapping-sheet rows that name no catalog account."""
     return M.unresolved_mapping_labels(resolve_flat_mapping(spark, data_dir))
@@ -101,6 +109,13 @@ select s.row_no, s.account_label, s.account_number, c.account_id,
 from s left join ({ACCOUNT_CATALOG_SQL}) c on s.account_number = c.account_number
 """
 
+RESOLVE_NEW_MAPPING_SQL = rf"""
+select c.account_id, cells[6] as l1, cells[7] as l2, cells[8] as l3
+from native_mapping_sheet s left join ({ACCOUNT_CATALOG_SQL}) c
+  on regexp_replace(split_part(cells[1], '-', 1), '^{_WS}+|{_WS}+$', '', 'g') = c.account_number
+where s.row_no >= {M.MAPPING_FIRST_ROW}
+"""
+
 UNRESOLVED_MAPPING_LABELS_SQL = f"""
 select row_no, account_label, account_number
 from ({RESOLVE_FLAT_MAPPING_SQL}) where account_id is null

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.operators import hierarchy as H
 from ledgerloom.operators import statements as ST
 from ledgerloom.operators.ledger import line_totals
-from ledgerloom.plans.accounts import RESOLVE_FLAT_MAPPING_SQL, resolve_flat_mapping
+from ledgerloom.plans.accounts import (
+    RESOLVE_FLAT_MAPPING_SQL, RESOLVE_NEW_MAPPING_SQL, resolve_flat_mapping, resolve_new_mapping,
+)
 from ledgerloom.plans.hierarchies import (
     REPORT_DIMENSION_4_SQL, REPORT_DIMENSION_SQL, build_dimension, flatten_hierarchy_sql,
 )
@@ -52,6 +54,13 @@ def balance_summary(spark: SparkSession, data_dir: str, as_of: int = AS_OF) -> D
                               resolve_flat_mapping(spark, data_dir), as_of)
 
 
+def mapping_change_impact(spark: SparkSession, data_dir: str, as_of: int = AS_OF) -> DataFrame:
+    """What the new mapping sheet would change in the balance summary, account by account."""
+    return ST.mapping_change_impact(ledger_movements(spark, data_dir),
+                                    resolve_flat_mapping(spark, data_dir),
+                                    resolve_new_mapping(spark, data_dir), as_of)
+
+
 def statement_balance_as_of(spark: SparkSession, data_dir: str,
                             as_of: int = AS_OF) -> DataFrame:
     """Signed balance per hierarchy path at a cut-off."""
@@ -147,6 +156,27 @@ group by r.l1, r.l2, r.l3
 order by r.l1, r.l2, r.l3
 """
 
+MAPPING_CHANGE_IMPACT_SQL = f"""
+with tabs as (
+  select account_id, l1, l2, l3, 1 as now, 0 as new from ({RESOLVE_FLAT_MAPPING_SQL})
+  union all
+  select account_id, l1, l2, l3, 0, 1 from ({RESOLVE_NEW_MAPPING_SQL})
+),
+n as (
+  select account_id, sum(net) as net from ({LEDGER_MOVEMENTS_SQL})
+  where year(period_start) * 100 + month(period_start) <= {AS_OF} group by account_id
+),
+c as (
+  select account_id, l1, l2, l3, sum(now) as rows_now, sum(new) as rows_new from tabs
+  where account_id is not null and l1 is not null and l2 is not null and l3 is not null
+  group by account_id, l1, l2, l3 having sum(now) <> sum(new)
+)
+select c.account_id, l1, l2, l3, cast(rows_now as bigint) as rows_now,
+  cast(rows_new as bigint) as rows_new, cast(coalesce(n.net, 0) as decimal(19,2)) as net,
+  cast((rows_new - rows_now) * coalesce(n.net, 0) as decimal(19,2)) as change
+from c left join n on n.account_id = c.account_id
+"""
+
 STATEMENT_BALANCE_AS_OF_SQL = f"""
 select l1, l2, l3, l4, cast(sum(signed_net) as decimal(19,2)) as balance, count(*) as rows
 from ({STATEMENT_DETAIL_SQL}) where year_month <= {AS_OF}

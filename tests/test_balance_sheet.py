@@ -67,3 +67,18 @@ def test_sheet_headings_against_the_dimension(spark):
                                   "account_id long, l1 string, l2 string, l3 string")
     got = M.sheet_against_dimension(sheet, catalog, paths).orderBy("row_no").collect()
     assert [(r.row_no, r.account_id, r.l3) for r in got] == [(6, 1, "C"), (7, 2, "D"), (8, 1, "C")]
+
+
+def test_new_mapping_tab_moves_balances_between_headings(spark):
+    movements = spark.createDataFrame(
+        [(a, None if y is None else dt.date(y, m, 1), None if n is None else D(n))
+         for a, y, m, n in [(1, 2025, 1, 100), (1, 2026, 6, 20), (1, 2026, 7, 999), (1, None, None, 999), (2, 2026, 1, 7), (3, 2026, 1, None)]],
+        "account_id long, period_start date, net decimal(19,2)")
+    columns = "account_id long, l1 string, l2 string, l3 string"
+    now = spark.createDataFrame([(1, "A", "B", "C"), (2, "A", "B", "C"), (3, "A", "B", "C"), (None, "A", "B", "C")], columns)
+    new = spark.createDataFrame([(1, "A", "B", ""), (2, "A", "B", "C"), (2, "A", "B", "C"), (3, "A", "B", None), (4, "A", "B", "C")], columns)
+    got = {tuple(row) for row in ST.mapping_change_impact(movements, now, new, 202606).collect()}
+    assert got == {
+        (1, "A", "B", "C", 1, 0, D(120), D(-120)), (1, "A", "B", "", 0, 1, D(120), D(120)),
+        (2, "A", "B", "C", 1, 2, D(7), D(7)), (3, "A", "B", "C", 1, 0, D(0), D(0)), (4, "A", "B", "C", 0, 1, D(0), D(0)),
+    }

@@ -16,9 +16,12 @@ from extract_checks import bag, extract
 from ledgerloom.operators import ledger as L
 from ledgerloom.operators import profile as P
 from ledgerloom.operators import schedule as S
+from ledgerloom.operators import statements as ST
+from ledgerloom.plans import accounts as account_jobs
 from ledgerloom.plans import ledger as ledger_jobs
 from ledgerloom.plans import statements as statement_jobs
 from ledgerloom.sources.tables import Tables
+from ledgerloom.spec import AS_OF
 
 SCHEDULE = "source_id string, row_no bigint, year int, month int, series string, cumulative decimal(19,2)"
 RULES = "series string, report_id bigint, asset_account_id bigint, contra_account_id bigint"
@@ -151,3 +154,22 @@ def test_comparative_balance_matches_balances_at_both_dates(spark):
         assert r.balance == now[key]
         assert r.prior_balance == then.get(key, 0)
         assert r.change == r.balance - r.prior_balance
+
+
+def test_mapping_changes_explain_the_summary_under_the_new_sheet(spark):
+    path = extract("sf0.01")
+    t = Tables(spark, path)
+
+    def summary(resolved):
+        # The summary reads only the accounts that its own sheet lists.
+        by_month = L.net_by_account_month(t.gl_lines, t.gl_transactions, t.gl_amounts, t.gl_periods,
+                                          t.gl_accounts, resolved.select("account_id"), ledger_jobs.SUBSIDIARY)
+        return {(r.l1, r.l2, r.l3): r.net for r in ST.balance_summary(by_month, resolved, AS_OF).collect()}
+
+    now, new = summary(account_jobs.resolve_flat_mapping(spark, path)), summary(account_jobs.resolve_new_mapping(spark, path))
+    moved = {}
+    for r in statement_jobs.mapping_change_impact(spark, path).collect():
+        moved[r.l1, r.l2, r.l3] = moved.get((r.l1, r.l2, r.l3), 0) + r.change
+    assert any(moved.values())
+    assert {k: v for k, v in moved.items() if v} == {
+        k: d for k in now.keys() | new.keys() if (d := new.get(k, 0) - now.get(k, 0))}
