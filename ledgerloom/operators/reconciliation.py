@@ -11,7 +11,10 @@ from ledgerloom.functions.periods import year_month
 from ledgerloom.operators.ledger import LINE_KEY, distinct_lines, posted_headers, shuffled
 from ledgerloom.schemas import MONEY
 from ledgerloom.spec import ASSET_HEADING, CREDIT_HEADINGS
-from ledgerloom.workspace import bounded_broadcast, literal_rows
+from ledgerloom.workspace import bounded_broadcast, literal_rows, tasks_for
+
+#: Size of the stored ledger lines and amounts, in bytes, that one task sums.
+LEDGER_BYTES_PER_TASK = 8 << 20
 
 
 def _or_zero(amount: F.Column) -> F.Column:
@@ -50,33 +53,43 @@ def transactions_entered_twice(lines: DataFrame, transactions: DataFrame,
     compared by two 64-bit fingerprints of all of them, so no transaction is
     gathered in memory.
 
+    Lines and amounts are dealt once, by transaction, over tasks whose number
+    grows with the ledger, and only then summed. Their keys hardly repeat, so
+    sums made while reading would hold every line of a task without saving any.
+
     A type of entry that recurs all the time makes one huge group of alike
     transactions. Each of its days is ordered on its own, and a day's first
     transaction follows the last one of the day before.
     """
-    per_line = amounts.groupBy(*LINE_KEY).agg(F.sum("amount").alias("amount"))
+    rows = (lines.select(*LINE_KEY, "account_id", "subsidiary_id", F.lit(True).alias("is_line"))
+            .unionByName(amounts.select(*LINE_KEY, "amount"), allowMissingColumns=True)
+            .filter(F.col("line_id").isNotNull()))
+    per_line = (rows.repartition(tasks_for(rows, LEDGER_BYTES_PER_TASK), "txn_id").groupBy(*LINE_KEY)
+                .agg(*[F.max(c).alias(c) for c in ("account_id", "subsidiary_id", "is_line")],
+                     F.sum("amount").alias("amount"))
+                .filter("is_line AND amount <> 0"))
+    # A hash passes over NULLs, so it is also told where they are.
+    hashed = ["account_id", "subsidiary_id", "amount", F.isnull("account_id"), F.isnull("subsidiary_id")]
+    # Sums tell how often a line occurs. Those of half a hash stay within 64 bits.
+    halves = [half for h in (F.xxhash64(*hashed), F.xxhash64(F.lit("second"), *hashed))
+              for half in (h.bitwiseAND(F.lit(0xFFFFFFFF)), F.shiftrightunsigned(h, 32))]
+    prints = [f"print_{i}" for i in range(len(halves))]
     headers = (transactions.filter(F.col("posting") == "T")
                .select("txn_id", "tran_type", "tran_number", "tran_date"))
-    entry = ["account_id", "subsidiary_id", "amount"]
-    own = ["txn_id", "tran_type", "tran_number", "tran_date"]
-    # A hash passes over NULLs, so it is also told where they are.
-    hashed = [*entry, "times", F.isnull("account_id"), F.isnull("subsidiary_id")]
-    found = (distinct_lines(lines).join(shuffled(per_line.filter("amount <> 0")), LINE_KEY, "inner")
-             .join(shuffled(headers), "txn_id", "inner")
-             .groupBy(*own, *entry).agg(F.count("*").alias("times"))
-             .groupBy(*own).agg(
-                 F.bit_xor(F.xxhash64(*hashed)).alias("print_1"),
-                 F.bit_xor(F.xxhash64(F.lit("second"), *hashed)).alias("print_2"),
-                 F.sum("times").alias("lines"),
-                 _or_zero(F.sum(F.when(F.col("amount") > 0, F.col("amount") * F.col("times")))).alias("total")))
-    alike = ["tran_type", "print_1", "print_2", "lines"]
-    before = F.lag(F.struct("tran_date", "last")).over(Window.partitionBy(*alike).orderBy("tran_date"))
-    by_day = (found.groupBy(*alike, "tran_date").agg(F.max("txn_id").alias("last"))
-              .withColumn("before", before))
-    same_day = F.lag("txn_id").over(Window.partitionBy(*alike, "tran_date").orderBy("txn_id"))
+    found = (per_line.groupBy("txn_id")
+             .agg(*[F.sum(half).alias(name) for half, name in zip(halves, prints, strict=True)],
+                  F.count("*").alias("lines"),
+                  _or_zero(F.sum(F.when(F.col("amount") > 0, F.col("amount")))).alias("total"))
+             .join(shuffled(headers), "txn_id", "inner"))
+    alike = ["tran_type", *prints, "lines"]
+    day = Window.partitionBy(*alike, "tran_date").orderBy("txn_id")
+    whole_day = day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # The first transactions of all days stand together, the others with their day.
+    firsts = (Window.partitionBy(*alike, F.when(F.col("same_day").isNotNull(), F.col("tran_date")))
+              .orderBy("tran_date"))
     apart = F.when(F.col("same_day").isNotNull(), 0).otherwise(F.datediff("tran_date", "before.tran_date"))
-    return (found.withColumn("same_day", same_day)
-            .join(shuffled(by_day), [*alike, "tran_date"], "inner")
+    return (found.withColumns({"same_day": F.lag("txn_id").over(day), "last": F.max("txn_id").over(whole_day)})
+            .withColumn("before", F.lag(F.struct("tran_date", "last")).over(firsts))
             .select("txn_id", "tran_number", "tran_date",
                     F.coalesce("same_day", "before.last").alias("earlier_txn_id"),
                     apart.alias("days_apart"), "lines", F.col("total").cast(MONEY).alias("total"))

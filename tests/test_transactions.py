@@ -6,6 +6,7 @@ All transactions and amounts here are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from decimal import Decimal as D
 
 from ledgerloom.operators import reconciliation as R
@@ -42,3 +43,16 @@ def test_repeated_bookings(spark):
         spark.createDataFrame(amounts, "txn_id long, line_id long, amount decimal(19,2)"), days=7)
     assert sorted((r.txn_id, r.earlier_txn_id, r.days_apart, r.lines, r.total) for r in found.collect()) == [
         (9, 11, 7, 2, 50), (11, 10, 0, 2, 50), (12, 9, 0, 2, 50), (19, 18, 2, 1, 5)]
+
+
+def test_tasks_that_sum_lines_grow_with_the_ledger(spark, tmp_path, monkeypatch):
+    tables = {"lines": "id AS txn_id, 1L AS line_id, id AS account_id, 1L AS subsidiary_id, 'memo' AS memo",
+              "headers": "id AS txn_id, 'Sale' AS tran_type, 'no' AS tran_number, DATE'2026-03-01' AS tran_date, 'T' AS posting",
+              "amounts": "id AS txn_id, 1L AS line_id, CAST(5 AS DECIMAL(19,2)) AS amount"}
+    for name, columns in tables.items():
+        spark.range(1000).selectExpr(*columns.split(", ")).write.parquet(f"{tmp_path}/{name}")
+    monkeypatch.setattr(R, "LEDGER_BYTES_PER_TASK", 200)
+    found = R.transactions_entered_twice(*[spark.read.parquet(f"{tmp_path}/{name}") for name in tables], days=7)
+    above, tasks, below = re.split(r"hashpartitioning\(txn_id#\d+L, (\d+)\), REPARTITION_BY_NUM", found._jdf.queryExecution().executedPlan().toString())
+    assert int(tasks) > spark.sparkContext.defaultParallelism
+    assert "Aggregate" in above and "Aggregate" not in below
