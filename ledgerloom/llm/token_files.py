@@ -144,7 +144,7 @@ def _encoder_for(definition: str) -> PartEncoder:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return PartEncoder(lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+    return PartEncoder(lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)], mark="\x01")
 
 
 def written(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int, files: int | None = None, doc_id: str = "doc_id",

@@ -67,3 +67,19 @@ def test_long_texts_pass_in_sections(tokenizer_path, monkeypatch):
     encoder = part_ids.PartEncoder(lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
     ids, cuts = encoder.encode(pa.array(["one", text, None]))
     assert cuts.tolist() == [0, 1, len(ids), len(ids)] and ids[1:].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_new_parts_are_encoded_many_at_a_time(tokenizer_path):
+    # The texts are made up for the test; the last one holds the mark itself.
+    texts = ["".join(f" {w}{i}" for i in range(300) for w in ("Word,", "\nd'été", "x")), "start \n", None, " \t ", "(a) b\xa0 c  ", "", "it's <|endoftext|> …, \u0338x"]
+    tokenizer, calls = Tokenizer.from_file(tokenizer_path), []
+
+    def encode(strings):
+        calls.append(len(strings))
+        return [e.ids for e in tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
+
+    encoder = part_ids.PartEncoder(encode, mark="\x01")
+    for given in (texts, [*texts, "new \x01 other \x01"]):
+        ids, cuts = encoder.encode(pa.array(given))
+        assert [ids[a:b].tolist() for a, b in zip(cuts[:-1], cuts[1:], strict=True)] == [tokenizer.encode(t or "", add_special_tokens=False).ids for t in given]
+    assert calls[1] < 40
